@@ -31,26 +31,6 @@ FIT_BUCKETS = 1024
 APPLY_BUCKETS = 1024
 
 
-def _pav_means(weight: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weighted PAV over points in order; returns (block index per point, block means)."""
-    starts: list[int] = []
-    w: list[float] = []
-    s: list[float] = []
-    for i in range(len(weight)):
-        starts.append(i)
-        w.append(float(weight[i]))
-        s.append(float(total[i]))
-        while len(w) > 1 and s[-2] / w[-2] > s[-1] / w[-1]:
-            top_w, top_s = w.pop(), s.pop()
-            w[-1] += top_w
-            s[-1] += top_s
-            starts.pop()
-    block = np.zeros(len(weight), dtype=np.int64)
-    for b, st in enumerate(starts):
-        block[st:] = b
-    return block, np.array([a / b for a, b in zip(s, w)])
-
-
 def _bucket(col: str, buckets: int) -> F.Column:
     return F.least(F.greatest(F.floor(F.col(col) * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
 
@@ -63,6 +43,25 @@ def isotonic_fit(
     fitted(x) = max over a <= x of min over b >= x of the mean label of rows with score in
     [a, b]: the least-squares non-decreasing fit with unit row weights.
     """
+    def pav_means(weight: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weighted PAV over points in order; returns (block index per point, block means)."""
+        starts: list[int] = []
+        w: list[float] = []
+        s: list[float] = []
+        for i in range(len(weight)):
+            starts.append(i)
+            w.append(float(weight[i]))
+            s.append(float(total[i]))
+            while len(w) > 1 and s[-2] / w[-2] > s[-1] / w[-1]:
+                top_w, top_s = w.pop(), s.pop()
+                w[-1] += top_w
+                s[-1] += top_s
+                starts.pop()
+        block = np.zeros(len(weight), dtype=np.int64)
+        for b, st in enumerate(starts):
+            block[st:] = b
+        return block, np.array([a / b for a, b in zip(s, w)])
+
     pts = df.groupBy(*group_by, x).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col(y).cast("long")).alias("positives")
     ).withColumn("_bk", _bucket(x, buckets))
@@ -84,7 +83,7 @@ def isotonic_fit(
 
     def level1(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(x, kind="mergesort").reset_index(drop=True)
-        block, means = _pav_means(pdf["n"].to_numpy(float), pdf["positives"].to_numpy(float))
+        block, means = pav_means(pdf["n"].to_numpy(float), pdf["positives"].to_numpy(float))
         pdf["_blk"] = block
         w = pdf.groupby("_blk")["n"].transform("sum").astype(float)
         pdf["_bw"] = w
@@ -106,7 +105,7 @@ def isotonic_fit(
 
     def level2(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_lo", kind="mergesort").reset_index(drop=True)
-        block, means = _pav_means(pdf["_bw"].to_numpy(float), pdf["_bs"].to_numpy(float))
+        block, means = pav_means(pdf["_bw"].to_numpy(float), pdf["_bs"].to_numpy(float))
         pdf["fitted"] = means[block]
         return pdf[[f.name for f in level2_schema.fields]]
 

@@ -47,13 +47,22 @@ def decide(p: str = "p_intent", threshold: float = 0.5) -> F.Column:
 
 
 def score_counts(
-    df: DataFrame, group_by: list[str], p: str = "p_intent", y: str = "y", buckets: int = SCORE_BUCKETS
+    df: DataFrame,
+    group_by: list[str],
+    p: str = "p_intent",
+    y: str = "y",
+    buckets: int = SCORE_BUCKETS,
+    pos_col: str | None = None,
+    neg_col: str | None = None,
 ) -> DataFrame:
     """Per group and distinct score: pos, neg and the inclusive running sums TP and FP from
-    the highest score down."""
+    the highest score down. Rows count once each, or by ``pos_col``/``neg_col`` when the
+    input already holds counts."""
+    pos = F.col(pos_col) if pos_col else F.when(F.col(y) == 1, 1).otherwise(0)
+    neg = F.col(neg_col) if neg_col else F.when(F.col(y) == 0, 1).otherwise(0)
     g = df.groupBy(*group_by, p).agg(
-        F.sum(F.when(F.col(y) == 1, 1).otherwise(0)).cast("long").alias("_pos"),
-        F.sum(F.when(F.col(y) == 0, 1).otherwise(0)).cast("long").alias("_neg"),
+        F.sum(pos).cast("long").alias("_pos"),
+        F.sum(neg).cast("long").alias("_neg"),
     )
     g = g.withColumn(
         "_bk", F.least(F.greatest(F.floor(F.col(p) * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
@@ -81,13 +90,20 @@ def score_counts(
     )
 
 
-def ranking_metrics(df: DataFrame, group_by: list[str], p: str = "p_intent", y: str = "y") -> DataFrame:
+def ranking_metrics(
+    df: DataFrame,
+    group_by: list[str],
+    p: str = "p_intent",
+    y: str = "y",
+    pos_col: str | None = None,
+    neg_col: str | None = None,
+) -> DataFrame:
     """n, positives, auroc (ties get half credit) and average precision (step-wise) per group.
 
     auroc = sum(neg (TP - pos/2)) / (P N); ap = sum(pos TP / (TP + FP)) / P; NULL when a
     denominator is 0.
     """
-    c = score_counts(df, group_by, p, y)
+    c = score_counts(df, group_by, p, y, pos_col=pos_col, neg_col=neg_col)
     agg = c.groupBy(*group_by).agg(
         F.sum(F.col("pos") + F.col("neg")).alias("n"),
         F.sum("pos").alias("positives"),

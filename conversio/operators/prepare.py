@@ -295,8 +295,8 @@ def apply_bins(df: DataFrame, column: str, edges: list[float]) -> DataFrame:
     return (
         df.withColumn(column, v)
         .withColumn("bin", b)
-        .withColumn("bin_left", F.element_at(lefts, b + 1))
-        .withColumn("bin_right", F.element_at(rights, b + 1))
+        .withColumn("bin_left", F.when(b.isNotNull(), F.element_at(lefts, b + 1)))
+        .withColumn("bin_right", F.when(b.isNotNull(), F.element_at(rights, b + 1)))
     )
 
 
