@@ -90,7 +90,8 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] = ()) -> str:
 def read_predictions_csv(spark: SparkSession, path: str, partition_col: str = "model") -> DataFrame:
     """Read back a per-model predictions folder; the model comes from the folder name."""
     schema = T.StructType([T.StructField(partition_col, T.StringType())] + PREDICTION_SCHEMA.fields)
-    return spark.read.schema(schema).option("header", True).csv(path)
+    df = spark.read.schema(schema).option("header", True).csv(path)
+    return df.select(partition_col, *[f.name for f in PREDICTION_SCHEMA.fields])
 
 
 def flat_parent_text(col: str = "parent_states") -> F.Column:
