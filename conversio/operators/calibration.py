@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from conversio.operators.metrics import join_on_keys
 
-FIT_BUCKETS = 1024
+FIT_BUCKETS = 64
 APPLY_BUCKETS = 1024
 
 
