@@ -85,14 +85,20 @@ def clean_sessions(
     key: str = "session_id",
     version: str = "ingested_at",
     label: str = TARGET,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """The accepted records, one per key, normalised.
 
     One aggregation: per key the latest delivery (``max_by`` on ``version``; copies are
     identical, so any of them serves), kept only when its label is 0 or 1. An older delivery
-    never stands in for a bad current one.
+    never stands in for a bad current one. ``columns`` limits the carried columns before the
+    shuffle (the aggregated struct is not pruned afterwards, so wide text never travels
+    unless asked for).
     """
     require_label(raw, label)
+    if columns is not None:
+        keep = [key, version, label] + [c for c in columns if c not in (key, version, label)]
+        raw = raw.select(*keep)
     cols = [c for c in raw.columns if c != key]
     latest = raw.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_r"))
     flat = latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols]).select(*raw.columns)

@@ -36,7 +36,7 @@ def _key(spark: SparkSession, *parts) -> tuple:
 
 def session_split(spark: SparkSession, folder: str) -> DataFrame:
     """Clean sessions (typed as stored) with the seeded split flag."""
-    clean = S.clean_sessions(spark, folder)
+    clean = S.clean_sessions(spark, folder, FUNNEL_FEATURES)
     flags = S.split_session_states(spark, folder).select("session_id", "is_validation")
     return materialize(clean.select("session_id", *FUNNEL_FEATURES, TARGET).join(flags, "session_id"))
 

@@ -91,7 +91,7 @@ def model_comparison_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def _with_device(spark: SparkSession, folder: str) -> DataFrame:
     """Log rows with the device of their clean session (NULL when none or unknown)."""
-    devices = S.clean_sessions(spark, folder).select("session_id", "device")
+    devices = S.clean_sessions(spark, folder, ["device"]).select("session_id", "device")
     return labelled_log(spark, folder).join(devices, "session_id", "left")
 
 

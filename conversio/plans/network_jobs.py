@@ -148,7 +148,7 @@ def cpt_count_weighted_effects(spark: SparkSession, folder: str) -> DataFrame:
 
 def bn_root_prior(spark: SparkSession, folder: str, alpha: float = 5.0) -> DataFrame:
     """The label's smoothed marginal over all clean sessions, as a root node."""
-    clean = S.clean_sessions(spark, folder).select(F.col(TARGET).cast("string").alias(TARGET))
+    clean = S.clean_sessions(spark, folder, []).select(F.col(TARGET).cast("string").alias(TARGET))
     model = BayesNet.fit(clean, Dag.from_edges([], extra_nodes=[TARGET]), alpha)
     t = model.cpt_wide(spark, TARGET)
     return t.select(F.col("node_state").alias("intent_state"), "prob").join(

@@ -20,14 +20,15 @@ def raw_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return read_labeled(spark, table_path(folder, "shop_sessions"))
 
 
-def clean_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """The accepted session records, one per session, normalised."""
-    return P.clean_sessions(raw_sessions(spark, folder))
+def clean_sessions(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """The accepted session records, one per session, normalised; only ``columns`` (plus
+    key, delivery time and label) when given."""
+    return P.clean_sessions(raw_sessions(spark, folder), columns=columns)
 
 
 def session_states(spark: SparkSession, folder: str) -> DataFrame:
     """Clean sessions with the funnel features as state text and the label as int."""
-    return P.discrete_sessions(clean_sessions(spark, folder), FUNNEL_FEATURES)
+    return P.discrete_sessions(clean_sessions(spark, folder, FUNNEL_FEATURES), FUNNEL_FEATURES)
 
 
 def split_session_states(spark: SparkSession, folder: str, share: float = 0.2, seed: int = 42) -> DataFrame:
@@ -75,7 +76,7 @@ def table_profile(spark: SparkSession, folder: str, show_preview: bool = True) -
 
 
 def cast_discrete(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_sessions(spark, folder)
+    clean = clean_sessions(spark, folder, FUNNEL_FEATURES + ["logged_in"])
     return P.cast_discrete(clean, FUNNEL_FEATURES + ["logged_in"])
 
 
@@ -85,13 +86,13 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def quantile_bin(spark: SparkSession, folder: str) -> DataFrame:
     """browse_value of clean sessions in four right-closed bins between exact quartiles."""
-    clean = clean_sessions(spark, folder).select("session_id", "browse_value")
+    clean = clean_sessions(spark, folder, ["browse_value"]).select("session_id", "browse_value")
     edges = P.fit_edges(P.quantile_edges(clean, "browse_value"))
     return P.apply_bins(clean, "browse_value", edges).select("session_id", "browse_value", "bin", "bin_left", "bin_right")
 
 
 def quantile_bin_approx(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_sessions(spark, folder).select("browse_value")
+    clean = clean_sessions(spark, folder, ["browse_value"]).select("browse_value")
     return P.approx_quantile_edges(clean, "browse_value", relative_error=0.001)
 
 
@@ -101,7 +102,7 @@ def label_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
-    return P.assemble_features(clean_sessions(spark, folder), FUNNEL_FEATURES)
+    return P.assemble_features(clean_sessions(spark, folder, FUNNEL_FEATURES), FUNNEL_FEATURES)
 
 
 def state_domains(spark: SparkSession, folder: str) -> DataFrame:
