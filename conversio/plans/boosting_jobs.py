@@ -18,20 +18,23 @@ from conversio.plans import session_jobs as S
 from conversio.plans.network_jobs import materialize
 from conversio.schema import FUNNEL_FEATURES, TARGET
 from conversio.sources import io
+from conversio.sources.tables import read_table
 
 SESSION_CATEGORICAL = ["traffic_source", "device"]
 SESSION_NUMERIC = [f for f in FUNNEL_FEATURES if f not in SESSION_CATEGORICAL]
-SESSION_SETTINGS = dict(max_iter=1200, max_depth=6, step_size=0.08, seed=42)
+SESSION_SETTINGS = dict(max_iter=1200, max_depth=6, step_size=0.08)
 
 VISIT_CATEGORICAL = ["traffic_source", "device"]
 VISIT_NUMERIC = ["purchase_history", "filtering_actions", "basket_activity", "checkout_behaviour", "shipping_research"]
-VISIT_SETTINGS = dict(max_iter=500, max_depth=6, step_size=0.1, seed=42)
+VISIT_SETTINGS = dict(max_iter=500, max_depth=6, step_size=0.1)
 
 _fitted: dict[tuple, object] = {}
 
 
-def _key(spark: SparkSession, *parts) -> tuple:
-    return (spark.sparkContext.applicationId, *parts)
+def _key(spark: SparkSession, folder: str, table: str, settings: dict) -> tuple:
+    """Names the application, the settings and the table's present files, so that a changed table is fitted anew."""
+    files = read_table(spark, folder, table).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return (spark.sparkContext.applicationId, *sorted(settings.items()), *sorted(map(tuple, files.collect())))
 
 
 def session_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +46,7 @@ def session_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_model(spark: SparkSession, folder: str):
     """(split sessions, boosted model) for the session table, fitted once per application."""
-    k = _key(spark, "sessions", os.path.abspath(folder), tuple(sorted(SESSION_SETTINGS.items())))
+    k = _key(spark, folder, "shop_sessions", SESSION_SETTINGS)
     if k not in _fitted:
         split = session_split(spark, folder)
         model = B.train_gbt(split.filter(~F.col("is_validation")), SESSION_CATEGORICAL, SESSION_NUMERIC, TARGET, **SESSION_SETTINGS)
@@ -115,12 +118,12 @@ def gbt_train_calibrate_export(spark: SparkSession, folder: str, out_dir: str |
 
 def save_model(model: B.BoostedModel, knots: DataFrame, path: str) -> None:
     """Model and calibrator side by side in one folder."""
-    model.save(path)
+    model.save(knots.sparkSession, os.path.join(path, "trees"))
     knots.write.mode("overwrite").parquet(os.path.join(path, "calibrator"))
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[B.BoostedModel, DataFrame]:
-    model = B.BoostedModel.load(path, SESSION_CATEGORICAL, SESSION_NUMERIC, TARGET)
+    model = B.BoostedModel.load(spark, os.path.join(path, "trees"))
     return model, spark.read.parquet(os.path.join(path, "calibrator"))
 
 
@@ -138,14 +141,14 @@ def gbt_model_save(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 
 def visit_model(spark: SparkSession, folder: str):
-    k = _key(spark, "visits", os.path.abspath(folder), tuple(sorted(VISIT_SETTINGS.items())))
+    k = _key(spark, folder, "shop_visits", VISIT_SETTINGS)
     if k not in _fitted:
         from conversio.plans.network_jobs import _visit_states
 
         flags = _visit_states(spark, folder).select("visit_id", "is_validation")
         visits = S.clean_visits(spark, folder)
         split = materialize(visits.join(flags, "visit_id"))
-        model = B.train_multiclass(split.filter(~F.col("is_validation")), VISIT_CATEGORICAL, VISIT_NUMERIC, TARGET, **VISIT_SETTINGS)
+        model = B.train_gbt(split.filter(~F.col("is_validation")), VISIT_CATEGORICAL, VISIT_NUMERIC, TARGET, **VISIT_SETTINGS)
         _fitted[k] = (split, model)
     return _fitted[k]
 
