@@ -57,9 +57,7 @@ def isotonic_fit(
                 w[-1] += top_w
                 s[-1] += top_s
                 starts.pop()
-        block = np.zeros(len(weight), dtype=np.int64)
-        for b, st in enumerate(starts):
-            block[st:] = b
+        block = np.repeat(np.arange(len(starts)), np.diff([*starts, len(weight)]))
         return block, np.array([a / b for a, b in zip(s, w)])
 
     pts = df.groupBy(*group_by, x).agg(

@@ -110,7 +110,7 @@ def ranking_metrics(
         F.sum("neg").alias("_negatives"),
         F.sum(F.col("neg").cast("double") * (F.col("tp") - F.col("pos") / 2.0)).alias("_auc"),
         F.sum(
-            F.when(F.col("pos") > 0, F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp"))).otherwise(0.0)
+            F.when(F.col("pos") > 0, F.col("pos").cast("double") * F.col("tp") / (F.col("tp") + F.col("fp"))).otherwise(0.0)
         ).alias("_ap"),
     )
     return agg.select(

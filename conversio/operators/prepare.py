@@ -55,9 +55,12 @@ def session_status(
     key: str = "session_id",
     version: str = "ingested_at",
     label: str = TARGET,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Give every delivered record a status: accepted, superseded, duplicate or bad_label.
 
+    The result has the key, the version and the status, or the given ``columns`` and the status.
+
     Per key, the deliveries with the greatest ``version`` are current and all others are
     superseded. Rows equal in (key, version) are copies: one keeps the status of the group and
     the others are duplicates. The kept current row is accepted when its label is 0 or 1.
@@ -67,7 +70,8 @@ def session_status(
     deliveries is folded map-side instead of landing whole on one task.
     """
     require_label(raw, label)
-    rows = raw.select(key, version, label).withColumn("_row", F.monotonically_increasing_id())
+    carried = [key, version] if columns is None else columns
+    rows = raw.select(*dict.fromkeys([key, version, label, *carried])).withColumn("_row", F.monotonically_increasing_id())
     deliveries = rows.groupBy(key, version).agg(F.min("_row").alias("_keep"))
     latest = deliveries.groupBy(key).agg(F.max(version).alias("_latest"))
     marks = deliveries.join(latest, key)
@@ -77,7 +81,7 @@ def session_status(
         .when(F.col(label).isin(0, 1), F.lit("accepted"))
         .otherwise(F.lit("bad_label"))
     )
-    return rows.join(marks, [key, version]).select(key, version, status.alias("status"))
+    return rows.join(marks, [key, version]).select(*carried, status.alias("status"))
 
 
 def clean_sessions(

@@ -17,6 +17,7 @@ from conversio.functions import valid_probability
 from conversio.operators import metrics as M
 from conversio.operators.calibration import isotonic_apply, isotonic_fit
 from conversio.plans import session_jobs as S
+from conversio.session import checkpoint_folder
 from conversio.sources import io
 from conversio.sources.tables import read_table
 
@@ -122,6 +123,8 @@ def isotonic_apply_log(spark: SparkSession, folder: str) -> DataFrame:
     log = labelled_log(spark, folder)
     cut = F.lit(CALIBRATION_CUTOFF).cast("timestamp")
     knots = isotonic_fit(log.filter(F.col("scored_at") < cut), ["model"], x="p_intent", y="y")
+    checkpoint_folder(spark)
+    knots = knots.checkpoint()  # read several times below; fit it once
     later = log.filter(F.col("scored_at") >= cut).select("pred_id", "model", "p_intent")
     return isotonic_apply(later, knots, ["model"], x="p_intent").select("pred_id", "model", "p_intent", "p_calibrated")
 

@@ -45,13 +45,13 @@ def clean_visits(spark: SparkSession, folder: str) -> DataFrame:
 def validate_session_table(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Status of every delivered record (accepted, superseded, duplicate, bad_label).
 
-    Records that are not accepted are also written, with their status, to a quarantine
+    Records that are not accepted are also written whole, with their status, to a quarantine
     folder (a new one below the shared checkpoint folder unless one is given).
     """
     raw = raw_sessions(spark, folder)
     status = P.session_status(raw)
     target = quarantine or output_folder(spark, "quarantine")
-    status.filter(F.col("status") != "accepted").write.mode("overwrite").parquet(target)
+    P.session_status(raw, columns=raw.columns).filter(F.col("status") != "accepted").write.mode("overwrite").parquet(target)
     return status
 
 

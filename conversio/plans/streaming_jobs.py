@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from conversio.operators.network import BayesNet
 from conversio.session import checkpoint_folder
 from conversio.sources.tables import read_table
-from conversio.streaming.scoring import start_scoring, stream_source_folder
+from conversio.streaming.scoring import current_scores, start_scoring, stream_source_folder
 
 SAVED_FUNNEL = "bn_funnel_a1"
 
 
 def stream_bn_scoring(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Stream the session records through the saved funnel network and return the scores
-    table: one current purchase probability per session."""
+    table: one current purchase probability per session.
+
+    Progress is kept in a folder named after the source, so a later call goes on where the last
+    one ended.
+    """
     model = BayesNet.from_cells(read_table(spark, folder, "cpt_cells"), read_table(spark, folder, "dag_edges"), SAVED_FUNNEL)
-    work = work_dir or os.path.join(checkpoint_folder(spark), "streams", f"bn-scoring-{uuid.uuid4().hex[:12]}")
+    name = hashlib.md5(os.path.join(folder, SAVED_FUNNEL).encode()).hexdigest()[:12]
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_folder(spark)
+    work = work_dir or os.path.join(shared, "streams", f"bn-scoring-{name}")
     table = os.path.join(work, "scores")
     query = start_scoring(
         spark, stream_source_folder(folder, "shop_sessions"), model, table, os.path.join(work, "checkpoint")
@@ -27,4 +33,4 @@ def stream_bn_scoring(spark: SparkSession, folder: str, work_dir: str | None = N
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"scoring stream failed: {query.exception()}")
-    return spark.read.parquet(table)
+    return current_scores(spark, table)

@@ -4,9 +4,10 @@ Session records are read as a file stream. Each record's evidence is normalised
 text and meets the saved network's posterior table (every observed/unobserved pattern,
 model-sized) in a stream-static broadcast join; no row is dropped for lateness. A keyed
 streaming aggregation keeps the latest delivery per session in the state store (the
-greatest ``ingested_at``; identical copies give the same value), and every micro-batch
-rewrites the scores table from that state. Progress and state live in the checkpoint
-folder, so a restart after a stop neither loses nor repeats rows.
+greatest ``ingested_at``; identical copies give the same value). Every micro-batch writes
+the sessions whose score changed to a folder of its own, and a session's current score is the
+one in its latest folder. Progress and state live in the checkpoint folder; a batch that is run
+again after a stop replaces its own folder only, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -51,12 +52,11 @@ def start_scoring(
     )
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        batch.select("session_id", F.col("_c.ingested_at").alias("ingested_at"), F.col("_c.p_intent").alias("p_intent")).write.mode(
-            "overwrite"
-        ).parquet(table)
+        changed = batch.select("session_id", F.col("_c.ingested_at").alias("ingested_at"), F.col("_c.p_intent").alias("p_intent"))
+        changed.write.mode("overwrite").parquet(os.path.join(table, f"epoch={epoch}"))
 
     return (
-        current.writeStream.outputMode("complete")
+        current.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(upsert)
         .trigger(availableNow=True)
@@ -64,6 +64,12 @@ def start_scoring(
     )
 
 
+def current_scores(spark: SparkSession, table: str) -> DataFrame:
+    """One row per session: its latest score."""
+    latest = F.max_by(F.struct("ingested_at", "p_intent"), "epoch").alias("_c")
+    return spark.read.parquet(table).groupBy("session_id").agg(latest).select("session_id", "_c.ingested_at", "_c.p_intent")
+
+
 def stream_source_folder(folder: str, name: str) -> str:
     """The path a file stream watches for a table stored as ``<name>.parquet``.
 
