@@ -27,12 +27,14 @@ SIMILARITY = 0.98
 #: Vectors of one label for each centre, centres of one label, and vectors of a block.
 CELL_VECTORS = 4000
 MAX_CENTRES = 64
-BLOCK_VECTORS = 3000
+BLOCK_VECTORS = 12_000
 #: How far over the border between two cells a vector joins the other one, as a share of the centres' distance.
 BORDER = 0.08
 CLUSTER_VECTORS = 400
 NEIGHBOURS, CANDIDATES, SPARE = 16, 48, 4
 BEAM = 8
+#: Queries that walk together; few enough for their marks to stay in a processor's cache.
+QUERIES = 128
 ALPHA = 1.2
 
 
@@ -81,8 +83,9 @@ def _expand(begin: np.ndarray, to: np.ndarray, query: np.ndarray, node: np.ndarr
     """Pairs of a query and a neighbour of its node that the query has not seen; marks them as seen."""
     count = begin[node + 1] - begin[node]
     at = np.repeat(begin[node] - np.cumsum(count) + count, count) + np.arange(count.sum())
-    flat = np.unique(np.repeat(query, count) * seen.shape[1] + to[at])
-    flat = flat[~seen.ravel()[flat]]
+    flat = np.repeat(query, count) * seen.shape[1] + to[at]
+    flat = np.sort(flat[~seen.ravel()[flat]])
+    flat = flat[np.diff(flat, prepend=-1) > 0]
     seen.ravel()[flat] = True
     return flat // seen.shape[1], flat % seen.shape[1]
 
@@ -90,8 +93,8 @@ def _expand(begin: np.ndarray, to: np.ndarray, query: np.ndarray, node: np.ndarr
 def range_search(unit: np.ndarray, queries: np.ndarray, similarity: float = SIMILARITY) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (query, vector) of indices with at least the given cosine, some queries at a time."""
     begin, to, medoids = build_graph(unit)
-    for low in range(0, len(queries), 512):
-        own = queries[low : low + 512]
+    for low in range(0, len(queries), QUERIES):
+        own = queries[low : low + QUERIES]
         seen = np.zeros((len(own), len(unit)), dtype=bool)
         seen[:, medoids] = True
         query, node = np.repeat(np.arange(len(own)), len(medoids)), np.tile(medoids, len(own))
