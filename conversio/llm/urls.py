@@ -1,8 +1,8 @@
 """Block or allow pages by their URL: explicit rules first, mined token patterns for the rest.
 
 An explicit rule names a host and a path prefix; it fits the host and its subdomains, and the
-longest fitting rule decides. Its decisions label the URLs it fits. FP-growth over all URLs then
-finds combinations of URL tokens that nearly always come with one decision, and these decide for
+longest fitting rule decides. Its decisions label the URLs it fits. FP-growth over the labelled URLs
+then finds combinations of URL tokens that nearly always come with one decision, and these decide for
 URLs without a rule; the surest pattern wins, and a URL without any pattern is allowed. Patterns are
 looked up by their rarest token, so a URL is held only against patterns that share one with it.
 
@@ -18,7 +18,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Share of all URLs that must hold a pattern, and share of those that must have its decision.
+#: Share of the labelled URLs that must hold a pattern, and share of those that must have its decision.
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.95
 _DECISION = "decision="
@@ -62,10 +62,11 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
 def mine_patterns(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> list[dict]:
     """Token combinations that foretell a decision, from columns ``tokens`` and ``decision``.
 
-    The support bound limits their number: they hold only tokens that a fixed share of URLs has.
+    Rows without a decision say nothing about one and count neither for nor against a pattern. The
+    support bound limits the patterns' number: they hold only tokens that a fixed share of URLs has.
     """
-    label = F.when(F.col("decision").isNotNull(), F.array(F.concat(F.lit(_DECISION), "decision"))).otherwise(F.array().cast("array<string>"))
-    baskets = labelled.select(F.concat("tokens", label).alias("items"))
+    label = F.array(F.concat(F.lit(_DECISION), "decision"))
+    baskets = labelled.filter(F.col("decision").isNotNull()).select(F.concat("tokens", label).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     single = {r["items"][0]: r["freq"] for r in model.freqItemsets.filter(F.size("items") == 1).collect()}
     sure = model.associationRules.filter(F.startswith(F.col("consequent")[0], F.lit(_DECISION))).select("antecedent", "consequent", "confidence").collect()

@@ -94,12 +94,23 @@ def test_ring_overflow_moves_clockwise():
 def test_url_rules_and_patterns(spark):
     addresses = [f"http://site{k}.example.net/{('es', 'en')[k % 2]}/{k}" for k in range(40)] + ["https://WWW.Example.com/en/x?y=1", "http://example.com/en/", "http://badexample.com/fr/a#b", "no address", None, "x://h"]
     found = {r.page_id: r for r in urls.judge_urls(spark.createDataFrame(list(enumerate(addresses)), "page_id long, url string"), jobs.URL_RULES).collect()}
-    assert (found[0].rule, found[0].verdict) == ("net/es/", "block") and (found[1].rule, found[1].verdict) == (None, "allow")
+    assert (found[0].rule, found[0].verdict) == ("net/es/", "block") and (found[1].rule, found[1].verdict) == (None, "block")
     assert (found[40].host, found[40].path, found[40].rule, found[40].verdict) == ("www.example.com", "/en/x", "www.example.com/en/", "allow")
     assert found[41].rule == "example.com/en/" and found[42].rule == "com/"
     assert [(found[k].host, found[k].path, found[k].verdict) for k in (43, 44, 45)] == [("", "", "allow"), ("", "", "allow"), ("h", "", "allow")]
 
 
+def test_patterns_decide_for_urls_without_a_rule(spark):
+    rules = [urls.UrlRule("bad.test", "/", "block"), urls.UrlRule("good.test", "/", "allow")]
+    ruled = [f"http://{host}.test/{word}/{k}" for host, word in (("bad", "casino"), ("good", "recipes")) for k in range(20)]
+    # Most URLs with the word have no rule; they must not count against the pattern.
+    others = [f"http://other{k}.example/casino/{k}" for k in range(60)] + ["http://other.example/recipes/a", "http://other.example/news/a"]
+    found = urls.judge_urls(spark.createDataFrame(list(enumerate(ruled + others)), "page_id long, url string"), rules).collect()
+    verdicts = {r.page_id: (r.rule, r.verdict) for r in found}
+    assert {verdicts[k] for k in range(40, 100)} == {(None, "block")}
+    assert verdicts[100] == verdicts[101] == (None, "allow")
+
+
 def test_licences(spark):
     s = licences.SENTENCES
     assert all(any(cue in text.lower() for cue in licences.CUE_WORDS) for text in s.values())
