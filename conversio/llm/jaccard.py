@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from conversio.llm import arrays
@@ -182,11 +182,15 @@ def near_copies(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", content_key().alias("key")).join(classes, "key").select("doc_id", own.alias("class_id"), "n_links")
 
 
+def is_blank(text: str = "text") -> Column:
+    """Whether a text has no words; NULL has none."""
+    return F.coalesce(F.col(text), F.lit("")).rlike(r"^[ \t-\r]*$")
+
+
 def drop_near_copies(documents: DataFrame) -> DataFrame:
     """Keep the first document of every class, once; documents without words all stay."""
     classes = join_near_texts(documents)
     first = classes.filter("full").select(row_key("class_doc", F.col("class_key")).alias("row_key")).distinct().checkpoint()
     rows = documents.withColumn("row_key", row_key())
-    blank = F.coalesce(F.col("text"), F.lit("")).rlike(r"^[ \t-\r]*$")
-    kept = rows.filter(~blank).join(first, "row_key", "left_semi").dropDuplicates(["row_key"])
-    return kept.unionByName(rows.filter(blank)).drop("row_key")
+    kept = rows.filter(~is_blank()).join(first, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return kept.unionByName(rows.filter(is_blank())).drop("row_key")

@@ -3,6 +3,7 @@
 Each stage takes (spark, documents, folder of the stored tables) and returns a DataFrame, which is
 written as Parquet and read again as the documents of the next one. All but the last return the
 columns of ``documents``; the last returns where each piece of a document lies in its sequence.
+A document that loses all its words to a stage is dropped; one that never had any stays.
 """
 
 from __future__ import annotations
@@ -22,6 +23,12 @@ def _with_length(documents: DataFrame) -> DataFrame:
     return documents.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else documents
 
 
+def _cut_texts(documents: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``cut`` leaves of the documents, without those that had words before and have none after."""
+    left = cut(documents.withColumn("_had_words", ~jaccard.is_blank()))
+    return _with_length(left.filter(~F.col("_had_words") | ~jaccard.is_blank()).select(*documents.columns))
+
+
 def keep_good_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules accept; the line model is fitted on the labelled ones of the stored table."""
     model = quality.fit_line_model(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
@@ -32,7 +39,7 @@ def keep_good_documents(spark: SparkSession, documents: DataFrame, folder: str)
 
 def drop_like_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that an earlier line of the corpus is like."""
-    return _with_length(lines.drop_repeated_lines(documents).select(*documents.columns))
+    return _cut_texts(documents, lines.drop_repeated_lines)
 
 
 def keep_one_near_copy(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +49,7 @@ def keep_one_near_copy(spark: SparkSession, documents: DataFrame, folder: str) -
 
 def cut_repeated_strings(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents without the long strings that occur more than once."""
-    return _with_length(repeats.remove_repeats(documents))
+    return _cut_texts(documents, repeats.remove_repeats)
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from conversio.llm import jaccard, lines, repeats, vectors
 from conversio.llm.groups import spread_labels
 
@@ -92,6 +93,17 @@ def test_lines_keep_one_occurrence_of_each_group(spark):
     assert found[3].text == "short one" and found[None].text is None and found[4].text == ""
 
 
+def test_stages_drop_documents_that_they_empty(spark):
+    line = "a line with quite enough words to be compared with others"
+    rows = [(1, line), (2, line), (3, f"{line}\n"), (4, f"{line}\nkept"), (5, ""), (6, None)]
+    left = corpus_pipeline.drop_like_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id: r.text for r in left.collect()} == {1: line, 4: "kept", 5: "", 6: None}
+    long = "".join(random.Random(9).choices("abcdefgh ", k=300))
+    rows = [(1, long), (2, long), (3, f"{long} tail"), (4, " ")]
+    left = corpus_pipeline.cut_repeated_strings(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id: r.text.strip() for r in left.collect()} == {3: "tail", 4: ""}
+
+
 def test_edit_distance_is_the_levenshtein_distance():
     draw = random.Random(1)
     for _ in range(300):
