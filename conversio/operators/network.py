@@ -1,55 +1,41 @@
 """Discrete Bayesian networks on Spark: structure, BDeu fitting, exact scoring.
 
-Fitting is one pass over the data. Every node's table needs the counts of its family
-(the node and its parents); families contained in a larger family are read off the larger
-one, so the remaining "maximal" families are counted together with one ``GROUPING SETS``
-aggregate. Partial aggregation folds hot keys map-side. The result is bounded by the
-networks's state space, not by the data, and is collected to build the model, in the same way
-MLlib's naive Bayes collects its per-label sums. The fitted model keeps the domains and the
-dense probability tables on the driver.
-
-Scoring is exact. For the variables that matter (the target, the evidence and their
-ancestors) the joint table is built with ``spark.range`` and one broadcast join per node
-table. A ``cube`` over the evidence variables then sums the joint over every subset of
-them at once; its NULLs mark the summed-out variables, so each data row finds its
-posterior with one null-safe equi-join. The table has prod(r + 1) rows over the evidence
-variables, which is known before it is built and decides whether it is broadcast.
+A fitted network is two DataFrames: the states of each variable, and the cells of its probability
+tables. Only parent configurations that occur in the data are stored; every other one has the same
+probability 1 / r for each of the node's r states. The model's size is thus bounded by the data and
+not by the product of all states, and nothing of it passes through the driver.
+
+Fitting reads the data once: rows are counted by their states (partial aggregation folds hot
+combinations map-side), and each combination adds its count to one cell of every node's table. A
+``net`` column fits one network for each of its values in the same pass, for example one for each
+fold or week.
+
+Scoring is exact, by variable elimination. Each distinct pattern of evidence becomes a row, an
+unobserved variable a row for each of its states; the node tables are joined one after another and
+multiplied in, and a variable is summed out as soon as no later table needs it. The work depends on
+the patterns that occur and on how many unobserved variables are open at once.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
+import functools
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from conversio.schema import FUNNEL_CHAIN, FUNNEL_FEATURES, TARGET
+from conversio.session import materialize
 
-# Largest dense table (cells) or joint (rows) the model builds; beyond it, fitting or exact
-# scoring raises instead of silently running out of memory.
-MAX_MODEL_CELLS = 4_000_000
-# Largest posterior table that is broadcast to the data rows; larger ones are shuffle-joined.
+# Largest model-side table (rows, counted first) that is broadcast; larger ones are shuffle-joined.
 MAX_BROADCAST_ROWS = 2_000_000
 
 # Summed posteriors are rounded to this many decimals, so that float noise from the order of
 # the sums cannot split scores that are mathematically tied.
 POSTERIOR_DIGITS = 12
 
-PARENT_STATES_TYPE = T.ArrayType(
-    T.StructType([T.StructField("variable", T.StringType()), T.StructField("state", T.StringType())])
-)
-CPT_SCHEMA = T.StructType(
-    [
-        T.StructField("node", T.StringType(), False),
-        T.StructField("node_state", T.StringType(), False),
-        T.StructField("parent_states", PARENT_STATES_TYPE, False),
-        T.StructField("prob", T.DoubleType(), False),
-        T.StructField("support", T.LongType(), True),
-    ]
-)
+# The column that tells networks fitted together apart.
+NET = "_net"
 
 
 # ---------------------------------------------------------------------------------------
@@ -114,6 +100,30 @@ class Dag:
                     stack.append(p)
         return [v for v in self.nodes if v in keep]
 
+    def summing_order(self, variables: list[str], keep: str) -> list[tuple[str, list[str]]]:
+        """An order in which to multiply the tables of ``variables`` (closed under parents), with the
+        variables that can be summed out after each one because no later table needs them.
+
+        Parents come first; among the nodes that are ready, the one that leaves fewest variables
+        open is taken. ``keep`` is never summed out.
+        """
+        waiting = {v: {c for c in variables if v in self.parents[c]} for v in variables}
+        left, open_now, steps = list(variables), [], []
+        while left:
+            ready = [v for v in left if not set(self.parents[v]) & set(left)]
+
+            def closed_by(v: str) -> list[str]:
+                return [u for u in [*open_now, v] if u != keep and waiting[u] <= {v}]
+
+            node = max(ready, key=lambda v: len(closed_by(v)))
+            closed = closed_by(node)
+            steps.append((node, closed))
+            left.remove(node)
+            open_now = [u for u in [*open_now, node] if u not in closed]
+            for u in waiting:
+                waiting[u].discard(node)
+        return steps
+
 
 def dag_from_edge_table(edges: DataFrame, model: str) -> Dag:
     """Read one saved network's structure from an edge table (model, parent, child)."""
@@ -146,55 +156,72 @@ def positive_state(states: list[str]) -> str:
 # Fitted model
 
 
+def _bounded(table: DataFrame) -> DataFrame:
+    """A materialised model-side table, marked for broadcast if its counted size allows."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
+def _configuration(columns: list[str], prefix: str = "") -> Column:
+    return F.array(*[F.col(prefix + c) for c in columns]).cast("array<string>")
+
+
 @dataclass
 class BayesNet:
-    """A fitted discrete network: structure, ordered state domains and dense tables.
+    """A fitted discrete network, or several with one structure that differ in ``NET``.
 
-    ``tables[node]`` maps (parent states in ``dag.parents[node]`` order, node state) to
-    (probability, support); every parent configuration over the domains is present.
+    ``domains`` has one row per network with each variable's sorted states. ``cells`` holds NET,
+    node, config (the parents' states in ``dag.parents[node]`` order), node_state, prob and support
+    (rows with that configuration), for configurations with rows only.
     """
 
     dag: Dag
-    domains: dict[str, list[str]]
-    tables: dict[str, dict[tuple[tuple[str, ...], str], tuple[float, int | None]]]
-    alpha: float | None = None
+    domains: DataFrame
+    cells: DataFrame
+    many: bool = False
 
     # ----- construction
 
     @classmethod
-    def fit(
-        cls,
-        data: DataFrame,
-        dag: Dag,
-        alpha: float,
-        max_cells: int = MAX_MODEL_CELLS,
-    ) -> "BayesNet":
+    def fit(cls, data: DataFrame, dag: Dag, alpha: float, net: str | None = None, weight: str | None = None) -> "BayesNet":
         """Fit BDeu-smoothed tables: theta = (N_jk + a/(r q)) / (N_j + a/q).
 
         ``data`` holds one state-text column per node; NULL is missing. A node's table counts
         the rows where the node and all its parents are present; its states are the distinct
         present values; q is the product of the parents' state counts, so a configuration
-        never seen gets 1/r.
+        never seen gets 1/r. ``net`` names a column with a network of its own for each value,
+        ``weight`` one with the number of rows that a row stands for. A variable without any
+        state leaves its children's tables uniform.
         """
-        counts, domains = family_counts(data, dag)
-        tables = {}
-        for node in dag.nodes:
-            parents = dag.parents[node]
-            r = len(domains[node])
-            if r == 0:
-                raise ValueError(f"variable '{node}' has no observed state in the training data")
-            q = math.prod(len(domains[p]) for p in parents)
-            if q * r > max_cells:
-                raise ValueError(f"table of '{node}' would have {q * r} cells (limit {max_cells})")
-            n_jk = counts[node]
-            table = {}
-            for config in itertools.product(*[domains[p] for p in parents]):
-                n_j = sum(n_jk.get((config, s), 0) for s in domains[node])
-                for s in domains[node]:
-                    theta = (n_jk.get((config, s), 0) + alpha / (r * q)) / (n_j + alpha / q)
-                    table[(config, s)] = (theta, n_j)
-            tables[node] = table
-        return cls(dag, domains, tables, alpha)
+        rows = F.sum(weight) if weight else F.count(F.lit(1))
+        counts = materialize(
+            data.groupBy((F.col(net) if net else F.lit(0)).alias(NET), *dag.nodes).agg(rows.alias("_n")).filter("_n > 0")
+        )
+        domains = materialize(counts.groupBy(NET).agg(*[F.sort_array(F.collect_set(v)).alias(v) for v in dag.nodes]))
+
+        def parent_states(node: str) -> Column:
+            # As doubles: with many parents the product exceeds an integer.
+            sizes = [F.greatest(F.size(p), F.lit(1)).cast("double") for p in dag.parents[node]]
+            return functools.reduce(lambda a, b: a * b, sizes, F.lit(1.0))
+
+        shape = domains.select(
+            NET,
+            F.inline(F.array(*[F.struct(F.lit(v).alias("node"), F.col(v).alias("_states"), parent_states(v).alias("_q")) for v in dag.nodes])),
+        )
+        family = [F.struct(F.lit(v).alias("node"), _configuration(dag.parents[v]).alias("config"), F.col(v).alias("node_state")) for v in dag.nodes]
+        present = F.col("node_state").isNotNull() & F.forall("config", lambda s: s.isNotNull())
+        n_jk = counts.select(NET, "_n", F.inline(F.array(*family))).filter(present).groupBy(NET, "node", "config", "node_state").agg(F.sum("_n").alias("_n"))
+        n_j = n_jk.groupBy(NET, "node", "config").agg(
+            F.sum("_n").alias("support"), F.map_from_entries(F.collect_list(F.struct("node_state", "_n"))).alias("_of")
+        )
+        theta = (F.coalesce(F.col("_of")[F.col("node_state")], F.lit(0)) + alpha / (F.size("_states") * F.col("_q"))) / (
+            F.col("support") + alpha / F.col("_q")
+        )
+        cells = (
+            n_j.join(F.broadcast(shape), [NET, "node"])
+            .withColumn("node_state", F.explode("_states"))
+            .select(NET, "node", "config", "node_state", theta.alias("prob"), "support")
+        )
+        return cls(dag, domains, materialize(cells), net is not None)
 
     @classmethod
     def from_cells(cls, cells: DataFrame, edges: DataFrame | None, model: str) -> "BayesNet":
@@ -203,105 +230,107 @@ class BayesNet:
         The structure is read from the cells' parent lists (their true parents); saved edges,
         when given, must agree with them.
         """
-        rows = (
-            cells.filter(F.col("model") == model)
-            .select("node", "node_state", "parent_states", "prob")
-            .collect()
-        )
-        if not rows:
+        own = cells.filter(F.col("model") == model)
+        families = own.select("node", F.transform("parent_states", lambda p: p["variable"]).alias("parents")).distinct().collect()
+        if not families:
             raise ValueError(f"no cells saved for model '{model}'")
-        parent_sets: dict[str, set[str]] = {}
-        states: dict[str, set[str]] = {}
-        for r in rows:
-            parent_sets.setdefault(r["node"], set()).update(ps["variable"] for ps in r["parent_states"])
-            states.setdefault(r["node"], set()).add(r["node_state"])
-            for ps in r["parent_states"]:
-                states.setdefault(ps["variable"], set()).add(ps["state"])
-        found = sorted((p, c) for c, ps in parent_sets.items() for p in ps)
+        found = sorted({(p, f["node"]) for f in families for p in f["parents"]})
         if edges is not None:
             saved = sorted(tuple(x) for x in edges.filter(F.col("model") == model).select("parent", "child").collect())
             if saved and saved != found:
                 raise ValueError(f"saved edges of '{model}' disagree with its tables")
-        dag = Dag.from_edges(found, extra_nodes=sorted(parent_sets))
-        domains = {v: sorted(s) for v, s in states.items()}
-        tables: dict[str, dict] = {v: {} for v in dag.nodes}
-        for r in rows:
-            by_var = {ps["variable"]: ps["state"] for ps in r["parent_states"]}
-            config = tuple(by_var[p] for p in dag.parents[r["node"]])
-            tables[r["node"]][(config, r["node_state"])] = (float(r["prob"]), None)
-        return cls(dag, domains, tables, None)
+        dag = Dag.from_edges(found, extra_nodes=sorted({f["node"] for f in families}))
+        table = materialize(
+            own.select(
+                F.lit(0).alias(NET),
+                "node",
+                F.transform(F.array_sort("parent_states"), lambda p: p["state"]).alias("config"),
+                "node_state",
+                "prob",
+                F.lit(None).cast("long").alias("support"),
+            )
+        )
+        states = [F.sort_array(F.collect_set(F.when(F.col("node") == v, F.col("node_state")))).alias(v) for v in dag.nodes]
+        return cls(dag, materialize(table.groupBy(NET).agg(*states)), table)
+
+    @functools.cached_property
+    def states(self) -> dict[str, list[str]]:
+        """The sorted states of each variable of a single network."""
+        row = self.domains.first()
+        return {v: list(row[v]) if row else [] for v in self.dag.nodes}
+
+    def positive(self, variable: str) -> str:
+        return positive_state(self.states[variable])
 
     # ----- tables as DataFrames
 
     def cpt_long(self, spark: SparkSession, nodes: list[str] | None = None) -> DataFrame:
-        """node, node_state, parent_states (ascending parent names), prob, support."""
-        out = []
+        """Every cell, unseen configurations included: node, node_state, parent_states (ascending
+        parent names), prob, support; with NET if several networks were fitted together."""
+        grids = []
         for node in nodes or self.dag.nodes:
-            parents = self.dag.parents[node]
-            for (config, s), (prob, support) in self.tables[node].items():
-                ps = [(p, v) for p, v in zip(parents, config)]
-                out.append((node, s, ps, float(prob), support))
-        return spark.createDataFrame(out, CPT_SCHEMA)
+            grid = self.domains.select(NET, F.size(node).alias("_r"), F.explode(node).alias("node_state"), *[F.col(p).alias("_p_" + p) for p in self.dag.parents[node]])
+            for p in self.dag.parents[node]:
+                grid = grid.withColumn("_p_" + p, F.explode("_p_" + p))
+            pairs = [F.struct(F.lit(p).alias("variable"), F.col("_p_" + p).alias("state")) for p in self.dag.parents[node]]
+            named = F.array(*pairs).cast("array<struct<variable:string,state:string>>")
+            grids.append(grid.select(NET, F.lit(node).alias("node"), "node_state", named.alias("parent_states"), _configuration(self.dag.parents[node], "_p_").alias("config"), "_r"))
+        every = functools.reduce(DataFrame.unionByName, grids)
+        return every.join(_bounded(self.cells), [NET, "node", "config", "node_state"], "left").select(
+            NET,
+            "node",
+            "node_state",
+            "parent_states",
+            F.coalesce("prob", 1.0 / F.col("_r")).alias("prob"),
+            F.when(F.col("prob").isNull(), F.lit(0)).otherwise(F.col("support")).cast("long").alias("support"),
+        ).drop(*([] if self.many else [NET]))
 
     def cpt_wide(self, spark: SparkSession, node: str, prefix: str = "") -> DataFrame:
         """One node's table with one text column per parent, node_state, prob and support."""
         parents = self.dag.parents[node]
-        schema = T.StructType(
-            [T.StructField(prefix + p, T.StringType()) for p in parents]
-            + [
-                T.StructField(prefix + "node_state", T.StringType()),
-                T.StructField(prefix + "prob", T.DoubleType()),
-                T.StructField(prefix + "support", T.LongType()),
-            ]
+        return self.cpt_long(spark, [node]).select(
+            *[F.col("parent_states")[i]["state"].alias(prefix + p) for i, p in enumerate(parents)],
+            *[F.col(c).alias(prefix + c) for c in ("node_state", "prob", "support")],
         )
-        rows = [tuple(config) + (s, float(p), sup) for (config, s), (p, sup) in self.tables[node].items()]
-        return spark.createDataFrame(rows, schema)
-
-    def positive(self, variable: str) -> str:
-        return positive_state(self.domains[variable])
 
     # ----- inference
 
-    def joint(self, spark: SparkSession, variables: list[str], max_rows: int = MAX_MODEL_CELLS) -> DataFrame:
-        """The joint distribution over ``variables`` and their ancestors; column ``_p``.
+    def posteriors(self, patterns: DataFrame, target: str, evidence: list[str], positive: str) -> DataFrame:
+        """``p``, the exact P(target = positive | evidence), for each row of NET and evidence states.
 
-        The joint is a product of the model's own tables (no data), sized prod(r) over the
-        variables involved, which is checked before it is built.
+        The patterns must be distinct. A NULL, and a state that the network lacks, is unobserved.
+        A positive state that the network lacks has probability 0.
         """
-        rel = self.dag.ancestors_of(variables)
-        total = math.prod(len(self.domains[v]) for v in rel)
-        if total > max_rows:
-            raise ValueError(f"joint over {rel} has {total} rows (limit {max_rows})")
-        rows = []
-        position = {v: i for i, v in enumerate(rel)}
-        fams = [(node, [position[p] for p in self.dag.parents[node]], position[node]) for node in rel]
-        for states in itertools.product(*[self.domains[v] for v in rel]):
-            p = 1.0
-            for node, parent_pos, own in fams:
-                p *= self.tables[node][(tuple(states[i] for i in parent_pos), states[own])][0]
-            rows.append(states + (p,))
-        schema = T.StructType([T.StructField(v, T.StringType()) for v in rel] + [T.StructField("_p", T.DoubleType())])
-        return spark.createDataFrame(rows, schema)
-
-    def posterior_table(self, spark: SparkSession, target: str, evidence: list[str]) -> DataFrame:
-        """P(target = positive | e) for every pattern of observed/unobserved evidence.
-
-        Columns: the evidence variables (NULL = not observed) and ``p``. Built by one cube
-        over the joint, which is coalesced to one partition (it is model-sized) so that the
-        sums, and hence tied scores, are the same on every run.
-        """
-        pos = self.positive(target)
-        joint = self.joint(spark, [target] + list(evidence)).coalesce(1)
-        p1 = F.sum(F.when(F.col(target) == pos, F.col("_p")).otherwise(F.lit(0.0))).alias("_p1")
-        pe = F.sum("_p").alias("_pe")
-        grouped = joint.cube(*evidence).agg(p1, pe) if evidence else joint.agg(p1, pe)
-        return grouped.select(*evidence, F.round(F.col("_p1") / F.col("_pe"), POSTERIOR_DIGITS).alias("p"))
-
-    def observed(self, df: DataFrame, evidence: list[str]) -> DataFrame:
-        """Replace states never seen in training by NULL (treated as unobserved)."""
-        for v in evidence:
-            df = df.withColumn(v, F.when(F.col(v).isin(*self.domains[v]), F.col(v)))
-        return df
+        steps = self.dag.summing_order(self.dag.ancestors_of([target, *evidence]), target)
+        variables = [node for node, _ in steps]
+        cells = _bounded(self.cells).select(*[F.col(c).alias("_t_" + c) for c in (NET, "node", "config", "node_state", "prob")])
+        domains = F.broadcast(self.domains.select(F.col(NET).alias("_d_net"), F.struct(*variables).alias("_d")))
+        keys = [NET, *["_e_" + v for v in evidence]]
+        work = patterns.select(NET, *[F.col(v).alias("_e_" + v) for v in evidence]).join(domains, F.col(NET) == F.col("_d_net"))
+        weight = F.lit(1.0).alias("_p")
+        open_now: list[str] = []
+        for node, closed in steps:
+            states = F.col("_d")[node]
+            if node in evidence:
+                states = F.when(F.array_contains(states, F.col("_e_" + node)), F.array("_e_" + node)).otherwise(states)
+            work = work.select(*keys, "_d", weight, *["_s_" + v for v in open_now], F.explode_outer(states).alias("_s_" + node)).join(
+                cells.filter(F.col("_t_node") == node),
+                [
+                    F.col(NET) == F.col("_t_" + NET),
+                    _configuration(self.dag.parents[node], "_s_") == F.col("_t_config"),
+                    F.col("_s_" + node) == F.col("_t_node_state"),
+                ],
+                "left",
+            )
+            uniform = F.coalesce(F.try_divide(F.lit(1.0), F.size(F.col("_d")[node])), F.lit(1.0))
+            weight = (F.col("_p") * F.coalesce("_t_prob", uniform)).alias("_p")
+            open_now = [v for v in [*open_now, node] if v not in closed]
+            if closed and node != variables[-1]:
+                work = work.groupBy(*keys, *["_s_" + v for v in open_now]).agg(F.sum(weight).alias("_p")).join(domains, F.col(NET) == F.col("_d_net"))
+                weight = F.col("_p")
+        hit = F.sum(F.when(F.col("_s_" + target) == positive, weight).otherwise(0.0))
+        found = work.groupBy(*keys).agg(F.round(F.try_divide(hit, F.sum(weight)), POSTERIOR_DIGITS).alias("p"))
+        return found.select(NET, *[F.col("_e_" + v).alias(v) for v in evidence], "p")
 
     def score_exact(
         self,
@@ -309,88 +338,35 @@ class BayesNet:
         target: str,
         evidence: list[str],
         out_col: str = "p_intent",
+        net: str | None = None,
+        positive: str | None = None,
     ) -> DataFrame:
         """Add the exact posterior of the target's positive state given each row's evidence.
 
-        NULL evidence and unseen states are summed out. Rows meet the posterior table with a
-        null-safe equi-join, broadcast when the table's known size allows.
+        NULL evidence and unseen states are summed out. The distinct patterns of evidence are scored
+        once each and meet the rows in a null-safe equi-join, broadcast when their counted number
+        allows. ``net`` names the column that tells which of several networks scores a row; a row
+        without a network gets NULL.
         """
-        spark = df.sparkSession
-        post = self.posterior_table(spark, target, evidence)
-        if not evidence:
-            value = post.first()["p"]
-            return df.withColumn(out_col, F.lit(float(value)))
-        post = post.select(*[F.col(v).alias("_e_" + v) for v in evidence], F.col("p").alias(out_col))
-        size = math.prod(len(self.domains[v]) + 1 for v in evidence)
-        if size <= MAX_BROADCAST_ROWS:
-            post = F.broadcast(post)
-        obs = df
-        for v in evidence:
-            obs = obs.withColumn("_o_" + v, F.when(F.col(v).isin(*self.domains[v]), F.col(v)))
-        cond = [F.col("_o_" + v).eqNullSafe(F.col("_e_" + v)) for v in evidence]
-        out = obs.join(post, cond, "left")
-        return out.drop(*["_o_" + v for v in evidence], *["_e_" + v for v in evidence])
+        evidence = [v for v in evidence if v in self.dag.nodes]
+        own = (F.col(net) if net else F.lit(0)).alias(NET)
+        patterns = df.select(own, *evidence).distinct()
+        found = _bounded(materialize(self.posteriors(patterns, target, evidence, positive or self.positive(target))))
+        keys = [F.col(NET).alias("_q_net"), *[F.col(v).alias("_q_" + v) for v in evidence]]
+        same = [(F.col(net) if net else F.lit(0)) == F.col("_q_net"), *[F.col(v).eqNullSafe(F.col("_q_" + v)) for v in evidence]]
+        return df.join(found.select(*keys, F.col("p").alias(out_col)), same, "left").drop("_q_net", *["_q_" + v for v in evidence])
 
     def score_lookup(self, df: DataFrame, target: str, out_col: str = "p_intent", support_col: str | None = None) -> DataFrame:
         """Rows whose target parents are all observed and seen, with the table value of the
-        target's positive state at their configuration (inner join: others are dropped)."""
-        spark = df.sparkSession
-        parents = list(self.dag.parents[target])
-        pos = self.positive(target)
-        t = self.cpt_wide(spark, target, prefix="_t_").filter(F.col("_t_node_state") == pos)
-        cols = [F.col("_t_prob").alias(out_col)]
-        if support_col:
-            cols.append(F.col("_t_support").alias(support_col))
-        t = t.select(*[F.col("_t_" + p) for p in parents], *cols)
-        size = math.prod(len(self.domains[p]) for p in parents)
-        if size <= MAX_BROADCAST_ROWS:
-            t = F.broadcast(t)
-        cond = [F.col(p) == F.col("_t_" + p) for p in parents]
-        return df.join(t, cond).drop(*["_t_" + p for p in parents])
-
-
-def family_counts(data: DataFrame, dag: Dag):
-    """Count every family with one aggregate; return (counts per node, domains).
-
-    counts[node][(parent states, node state)] = rows where the whole family is present.
-    Domains are the sorted distinct present values of each variable.
-    """
-    fams = [dag.family(n) for n in dag.nodes]
-    maximal: list[tuple[str, ...]] = []
-    for f in sorted(fams, key=len, reverse=True):
-        if not any(set(f) <= set(m) for m in maximal):
-            maximal.append(f)
-    cols = list(dag.nodes)
-    if len(maximal) == 1:
-        agg = data.groupBy(*maximal[0]).agg(F.count(F.lit(1)).alias("_n"))
-        rows = [(0, r) for r in agg.collect()]
-        gid_to_set = {0: 0}
-    else:
-        agg = data.groupingSets([list(m) for m in maximal], *cols).agg(
-            F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_gid")
+        target's positive state at their configuration (other rows are dropped)."""
+        parents = self.dag.parents[target]
+        table = self.cells.filter((F.col("node") == target) & (F.col("node_state") == self.positive(target)))
+        table = table.select(F.col("config").alias("_t_config"), F.col("prob").alias("_t_prob"), F.col("support").alias("_t_support"))
+        seen = [F.coalesce(F.col(p).isin(*self.states[p]), F.lit(False)) for p in parents]
+        out = df.filter(functools.reduce(lambda a, b: a & b, seen, F.lit(True))).join(
+            _bounded(table), _configuration(parents) == F.col("_t_config"), "left"
         )
-        gid_to_set = {}
-        for i, m in enumerate(maximal):
-            gid = sum(1 << (len(cols) - 1 - j) for j, c in enumerate(cols) if c not in m)
-            gid_to_set[gid] = i
-        rows = [(gid_to_set[r["_gid"]], r) for r in agg.collect()]
-    by_set: list[list] = [[] for _ in maximal]
-    for i, r in rows:
-        by_set[i].append(r)
-    domains: dict[str, list[str]] = {}
-    for v in cols:
-        home = next(i for i, m in enumerate(maximal) if v in m)
-        domains[v] = sorted({r[v] for r in by_set[home] if r[v] is not None})
-    counts: dict[str, dict] = {}
-    for node in dag.nodes:
-        fam = dag.family(node)
-        home = next(i for i, m in enumerate(maximal) if set(fam) <= set(m))
-        parents = dag.parents[node]
-        acc: dict = {}
-        for r in by_set[home]:
-            if any(r[c] is None for c in fam):
-                continue
-            k = (tuple(r[p] for p in parents), r[node])
-            acc[k] = acc.get(k, 0) + int(r["_n"])
-        counts[node] = acc
-    return counts, domains
+        out = out.withColumn(out_col, F.coalesce("_t_prob", F.lit(1.0 / max(1, len(self.states[target])))))
+        if support_col:
+            out = out.withColumn(support_col, F.coalesce("_t_support", F.lit(0)).cast("long"))
+        return out.drop("_t_config", "_t_prob", "_t_support")

@@ -8,14 +8,18 @@ partial aggregation (``max_by``), and the split ranks rows only inside small has
 
 from __future__ import annotations
 
+import functools
+import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from conversio.functions import clean_text_category, nan_to_null, split_hash, state_text
 from conversio.schema import FUNNEL_FEATURES, TARGET, TEXT_CATEGORIES
+from conversio.session import materialize
 
 
 def require_label(df: DataFrame, label: str = TARGET) -> DataFrame:
@@ -243,10 +247,140 @@ def stratified_split(
     return decided.unionByName(ranked).drop("_h", "_b", "_before", "_quota", "_kind")
 
 
-def quantile_edges(df: DataFrame, column: str, qs: list[float] = (0.0, 0.25, 0.5, 0.75, 1.0)) -> DataFrame:
-    """Exact, linearly interpolated quantiles of the non-NULL, non-NaN values; one row of edges."""
-    values = nan_to_null(column)
-    return df.agg(F.percentile(values, F.array(*[F.lit(float(q)) for q in qs])).alias("edges"))
+def stratified_folds(
+    df: DataFrame, folds: int, key: str = "session_id", label: str = TARGET, seed: int = 42, bucket_hex_digits: int = 4
+) -> DataFrame:
+    """Add ``fold``: within each class, rows in the order of the seeded split go to the folds in turn.
+
+    As in the split, rows are only ranked inside buckets of their hash; prefix sums of the bucket
+    sizes (at most classes x 16^digits rows, so they are broadcast) give each bucket its first place.
+    """
+    rows = df.withColumn("_h", split_hash(seed, key)).withColumn("_b", F.substring("_h", 1, bucket_hex_digits))
+    earlier = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select(label, "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.row_number().over(Window.partitionBy(label, "_b").orderBy("_h", key)) - 1
+    return (
+        rows.join(F.broadcast(before), [label, "_b"])
+        .withColumn("fold", F.pmod(place, F.lit(folds)).cast("int"))
+        .drop("_h", "_b", "_before")
+    )
+
+
+def known_by_week(
+    raw: DataFrame,
+    columns: list[str],
+    through: int,
+    key: str = "session_id",
+    version: str = "ingested_at",
+    label: str = TARGET,
+) -> DataFrame:
+    """The accepted records as they were known when each week began, counted by ``columns`` and label.
+
+    One row per ``week`` (a ``week_number``), combination and count ``n``, for weeks up to ``through``.
+    A record counts from the first Monday 00:00 UTC after it arrived until a later
+    delivery of the same key replaces it, even one with an unusable label.
+
+    Per key only the last delivery before each Monday is kept, so the window that finds the
+    replacement sees at most one row a week, however often a key is delivered. Arrivals and
+    replacements are then added up by combination, and each count is repeated for the weeks in
+    which it stays the same.
+    """
+    record = F.struct(*columns, label)
+    latest = (
+        normalize_sessions(raw.select(key, version, label, *columns))
+        .groupBy(key, (week_number(version) + 1).alias("_from"))
+        .agg(F.max_by(record, F.col(version)).alias("_r"))
+    )
+    replaced = F.lead("_from").over(Window.partitionBy(key).orderBy("_from"))
+    change = F.array(
+        F.struct(F.col("_from").alias("_week"), F.lit(1).alias("_d")), F.struct(F.col("_to").alias("_week"), F.lit(-1).alias("_d"))
+    )
+    changes = (
+        latest.withColumn("_to", replaced)
+        .filter(F.col("_r")[label].isin(0, 1))
+        .select("_r.*", F.inline(change))
+        .filter(F.col("_week") <= through)
+        .groupBy(*columns, label, "_week")
+        .agg(F.sum("_d").alias("_d"))
+    )
+    over = Window.partitionBy(*columns, label).orderBy("_week")
+    until = F.coalesce(F.lead("_week").over(over) - 1, F.lit(through))
+    spans = changes.select(*columns, label, "_week", until.alias("_until"), F.sum("_d").over(over).alias("n")).filter("n > 0")
+    return spans.select(F.explode(F.sequence("_week", "_until")).alias("week"), *columns, label, "n")
+
+
+def week_number(c: str | Column) -> Column:
+    """Weeks since the epoch's, Monday to Sunday in UTC whatever the session's time zone."""
+    days = F.floor(F.unix_micros(c) / F.lit(86_400_000_000))
+    return F.floor((days + 3) / 7).cast("int")
+
+
+def monday(week: Column) -> Column:
+    """The first day of a week of ``week_number``."""
+    return F.date_from_unix_date((week * 7 - 3).cast("int"))
+
+
+def quantile_edges(
+    df: DataFrame,
+    column: str,
+    qs: list[float] = (0.0, 0.25, 0.5, 0.75, 1.0),
+    accuracy: int = 10_000,
+    enough: int = 10_000,
+) -> list[float]:
+    """Exact, linearly interpolated quantiles of the non-NULL, non-NaN values; [] without values.
+
+    The q quantile of m values lies at position q (m - 1), between two ranks. A mergeable sketch
+    brackets each rank between two data values, and an exact count tells on which side of them, or
+    on which of them, the rank lies. The bracket shrinks to about 4 / accuracy of its rows with each
+    pass, so a few passes leave at most ``enough`` values for each rank, and only those are
+    sorted. No task ever holds more than the sketches, however many values repeat or differ.
+    """
+    values = materialize(df.select(nan_to_null(column).alias("x")).filter("x IS NOT NULL"))
+    m = values.count()
+    if not m:
+        return []
+    position = [q * (m - 1) for q in qs]
+    found: dict[int, float] = {}
+    # rank -> (open interval that holds it, rows up to its lower end, rows inside)
+    brackets = {k: (None, None, 0, m) for p in position for k in (math.floor(p), math.ceil(p))}
+
+    def inside(low: float | None, high: float | None) -> Column:
+        return (F.col("x") > low if low is not None else F.lit(True)) & (F.col("x") < high if high is not None else F.lit(True))
+
+    while wide := {k: b for k, b in brackets.items() if b[3] > enough}:
+        cuts = values.agg(
+            *[
+                F.percentile_approx(
+                    F.when(inside(low, high), F.col("x")),
+                    [max(0.0, (k - before) / n - 2 / accuracy), min(1.0, (k - before) / n + 2 / accuracy)],
+                    accuracy,
+                ).alias(str(k))
+                for k, (low, high, before, n) in wide.items()
+            ]
+        ).first()
+        ends = sorted({x for k in wide for x in cuts[str(k)]})
+        counts = values.agg(*[F.count_if(F.col("x") < x) for x in ends], *[F.count_if(F.col("x") <= x) for x in ends]).first()
+        below, up_to = dict(zip(ends, counts)), dict(zip(ends, counts[len(ends) :]))
+        for k, (low, high, before, n) in wide.items():
+            after = before + n
+            for x in cuts[str(k)]:
+                if below[x] <= k < up_to[x]:
+                    found[k] = x
+                elif up_to[x] <= k and up_to[x] > before:
+                    low, before = x, up_to[x]
+                elif k < below[x] < after:
+                    high, after = x, below[x]
+            brackets[k] = (low, high, before, after - before)
+            if k in found:
+                del brackets[k]
+    if brackets:
+        rest = values.filter(functools.reduce(lambda a, b: a | b, [inside(low, high) for low, high, _, _ in brackets.values()]))
+        rest = np.sort([r.x for r in rest.collect()])
+        for k, (low, _, before, _) in brackets.items():
+            found[k] = float(rest[k - before + (0 if low is None else np.searchsorted(rest, low, side="right"))])
+    ends = [(found[math.floor(p)], found[math.ceil(p)], p) for p in position]
+    return [a if a == b else (math.ceil(p) - p) * a + (p - math.floor(p)) * b for a, b, p in ends]
 
 
 def approx_quantile_edges(
@@ -278,12 +412,6 @@ def approx_quantile_edges(
     return agg.select(F.explode(F.array(*entries)).alias("e")).select("e.q", "e.edge")
 
 
-def fit_edges(edges_row: DataFrame) -> list[float]:
-    """Collect the edges of a one-row ``edges`` result (five numbers) as a fitted binning."""
-    row = edges_row.first()
-    return [] if row is None or row["edges"] is None else [float(x) for x in row["edges"]]
-
-
 def apply_bins(df: DataFrame, column: str, edges: list[float]) -> DataFrame:
     """Right-closed bins between fitted edges (repeated edges kept once).
 

@@ -7,7 +7,6 @@ part and scoring reads the validation part of the same split.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,22 +17,13 @@ from conversio.operators.network import BayesNet, Dag, dag_from_edge_table, funn
 from conversio.operators.prepare import discrete_sessions, stratified_split
 from conversio.plans import session_jobs as S
 from conversio.schema import COLLIDER_EVIDENCE, FUNNEL_FEATURES, TARGET
-from conversio.session import checkpoint_folder
+from conversio.session import materialize
 from conversio.sources import io
 from conversio.sources.tables import read_table
 
 COLLIDER_MODEL = "bn_collider_a10"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a result that several later stages read."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
-        checkpoint_folder(spark)
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def fit_funnel(train: DataFrame, features: list[str] = FUNNEL_FEATURES, label: str = TARGET, alpha: float = 1.0) -> BayesNet:
     """Fit the funnel network over ``features`` and the label on state-text training rows."""
     dag = Dag.from_edges(funnel_edges(list(features) + [label], label), extra_nodes=[label])
@@ -58,8 +48,7 @@ def network_quality(
     model = fit_funnel(split.filter(~F.col("is_validation")), features, label, alpha)
     valid = split.filter(F.col("is_validation"))
     scored = model.score_lookup(valid, label).select(F.lit(0).alias("_all"), F.col("p_intent"), F.col(label).alias("y"))
-    pos = model.positive(label)
-    seen = sum(1 for (cfg, s), (_, sup) in model.tables[label].items() if s == pos and sup)
+    seen = model.cells.filter((F.col("node") == label) & (F.col("node_state") == model.positive(label))).count()
     rank = ranking_metrics(scored, ["_all"])
     brier = brier_score(scored, ["_all"]).select("_all", "brier")
     return rank.join(brier, "_all").select(
@@ -238,12 +227,13 @@ def bn_score_any_dag(spark: SparkSession, folder: str) -> DataFrame:
 def bn_attribute_posteriors(spark: SparkSession, folder: str, show: bool = True) -> DataFrame:
     """For each evidence variable and training state alone, P(high) and P(low) intent."""
     _, model = _collider_setup(spark, folder)
-    table = model.posterior_table(spark, TARGET, COLLIDER_EVIDENCE)
-    one = sum((F.col(v).isNotNull().cast("int") for v in COLLIDER_EVIDENCE), F.lit(0)) == 1
+    alone = [F.array(*[F.when(F.lit(u == v), F.lit(s)).alias(u) for u in COLLIDER_EVIDENCE]) for v in COLLIDER_EVIDENCE for s in model.states[v]]
+    patterns = model.domains.select("_net", F.explode(F.array(*alone)).alias("_a")).select("_net", *[F.col("_a")[i].alias(v) for i, v in enumerate(COLLIDER_EVIDENCE)])
+    table = model.posteriors(patterns, TARGET, COLLIDER_EVIDENCE, model.positive(TARGET))
     attr = F.coalesce(*[F.when(F.col(v).isNotNull(), F.lit(v)) for v in COLLIDER_EVIDENCE])
     state = F.coalesce(*[F.col(v) for v in COLLIDER_EVIDENCE])
     value = F.when(state == "0", "No").when(state == "1", "Yes").otherwise(state)
-    out = table.filter(one).select(
+    out = table.select(
         attr.alias("attribute"),
         value.alias("value"),
         F.round(F.col("p"), 2).alias("intent_high"),

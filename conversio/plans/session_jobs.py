@@ -87,7 +87,7 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 def quantile_bin(spark: SparkSession, folder: str) -> DataFrame:
     """browse_value of clean sessions in four right-closed bins between exact quartiles."""
     clean = clean_sessions(spark, folder, ["browse_value"]).select("session_id", "browse_value")
-    edges = P.fit_edges(P.quantile_edges(clean, "browse_value"))
+    edges = P.quantile_edges(clean, "browse_value")
     return P.apply_bins(clean, "browse_value", edges).select("session_id", "browse_value", "bin", "bin_left", "bin_right")
 
 

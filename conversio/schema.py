@@ -26,17 +26,15 @@ TEXT_CATEGORIES = ["traffic_source", "device"]
 
 TARGET = "intent"
 
-# The visit table carries the same record under other names.
-VISIT_FEATURES = [
-    "traffic_source",
-    "search_use",
-    "device",
-    "purchase_history",
-    "filtering_actions",
-    "basket_activity",
-    "checkout_behaviour",
-    "shipping_research",
-]
+# The visit table carries the same record under other names: visit column to session column.
+VISIT_TO_SESSION = {
+    "search_use": "used_search",
+    "purchase_history": "prior_purchaser",
+    "filtering_actions": "applied_filters",
+    "basket_activity": "added_to_cart",
+    "checkout_behaviour": "reached_checkout",
+    "shipping_research": "viewed_shipping",
+}
 
 # Evidence variables of the collider network fitted on visits.
 COLLIDER_EVIDENCE = ["search_use", "filtering_actions", "basket_activity", "checkout_behaviour"]

@@ -110,3 +110,17 @@ def cpt_wide(cpt: DataFrame, node: str) -> DataFrame:
     t = cpt.filter(F.col("node") == node).withColumn("_cfg", flat_parent_text())
     t = t.withColumn("_cfg", F.when(F.col("_cfg") == "", F.lit("<no_parents>")).otherwise(F.col("_cfg")))
     return t.groupBy("node_state").pivot("_cfg").agg(F.first("prob")).orderBy("node_state")
+
+
+def save_network(cpt: DataFrame, bins: dict[str, list[float]], path: str) -> str:
+    """Save a network's long-form tables and the bin edges of its float features."""
+    cpt.write.mode("overwrite").parquet(os.path.join(path, "cells"))
+    edges = cpt.sparkSession.createDataFrame(sorted(bins.items()), "variable string, edges array<double>")
+    edges.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "bins"))
+    return path
+
+
+def load_network(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, list[float]]]:
+    """The tables and bin edges that ``save_network`` wrote."""
+    bins = spark.read.parquet(os.path.join(path, "bins")).collect()
+    return spark.read.parquet(os.path.join(path, "cells")), {r["variable"]: list(r["edges"]) for r in bins}

@@ -8,6 +8,14 @@ from conversio.operators.network import BayesNet, Dag, funnel_edges, positive_st
 from conversio.schema import FUNNEL_FEATURES
 
 
+def tables_of(model, spark):
+    """Every table as a dict from (parent states, node state) to (probability, support)."""
+    out = {v: {} for v in model.dag.nodes}
+    for r in model.cpt_long(spark).collect():
+        out[r.node][tuple(p.state for p in r.parent_states), r.node_state] = (r.prob, r.support)
+    return out
+
+
 def test_bdeu_cell(spark):
     # 19 positives in 132 rows of one parent configuration; the parent has 512 configurations
     # when nine binary parents are crossed, so build exactly that: 9 binary parents with a
@@ -19,17 +27,18 @@ def test_bdeu_cell(spark):
     df = spark.createDataFrame(rows, ", ".join(f"{p} string" for p in parents) + ", y string")
     dag = Dag.from_edges([(p, "y") for p in parents])
     model = BayesNet.fit(df, dag, alpha=1.0)
-    prob, support = model.tables["y"][(tuple(["0"] * 9), "1")]
+    table = tables_of(model, spark)["y"]
+    prob, support = table[(tuple(["0"] * 9), "1")]
     assert support == 132
     assert prob == pytest.approx((19 + 1 / 1024) / (132 + 1 / 512), abs=1e-15)
     unseen = tuple(["0"] * 8 + ["1"])
-    assert model.tables["y"][(unseen, "1")] == (0.5, 0)
+    assert table[(unseen, "1")] == (0.5, 0)
 
 
 def test_root_prior(spark):
     df = spark.createDataFrame([(str(v),) for v in [0, 1, 0, 1, 1, 0, 1, 0]], "intent string")
     model = BayesNet.fit(df, Dag.from_edges([], extra_nodes=["intent"]), alpha=5.0)
-    probs = {s: p for ((_, s), (p, _)) in model.tables["intent"].items()}
+    probs = {s: p for ((_, s), (p, _)) in tables_of(model, spark)["intent"].items()}
     assert probs == {"0": 0.5, "1": 0.5}
 
 
@@ -49,18 +58,16 @@ def test_positive_state():
     assert positive_state(["high", "low"]) == "low"
 
 
-def _brute_force(model, target, evidence):
+def _brute_force(model, tables, target, evidence):
     """P(target = positive | evidence) by enumerating the full joint."""
     nodes = list(model.dag.nodes)
     pos = model.positive(target)
     num = den = 0.0
-    for states in itertools.product(*[model.domains[v] for v in nodes]):
+    for states in itertools.product(*[[evidence[v]] if v in evidence else model.states[v] for v in nodes]):
         a = dict(zip(nodes, states))
-        if any(a[v] != s for v, s in evidence.items()):
-            continue
         p = 1.0
         for n in nodes:
-            p *= model.tables[n][(tuple(a[q] for q in model.dag.parents[n]), a[n])][0]
+            p *= tables[n][(tuple(a[q] for q in model.dag.parents[n]), a[n])][0]
         den += p
         if a[target] == pos:
             num += p
@@ -88,9 +95,33 @@ def test_exact_scoring_equals_enumeration(spark, seed):
     cases.append((99, None, None, None, None))
     df = spark.createDataFrame(cases, "id long, a string, b string, c string, d string")
     got = {r.id: r.p_intent for r in model.score_exact(df, "t", evidence).collect()}
+    tables = tables_of(model, spark)
     for i, *case in cases:
-        ev = {v: s for v, s in zip(evidence, case) if s is not None and s in model.domains[v]}
-        assert got[i] == pytest.approx(_brute_force(model, "t", ev), abs=1e-10)
+        ev = {v: s for v, s in zip(evidence, case) if s is not None and s in model.states[v]}
+        assert got[i] == pytest.approx(_brute_force(model, tables, "t", ev), abs=1e-10)
+
+
+def test_a_network_of_24_features_scores_like_enumeration(spark):
+    # The joint table of these 25 variables has 33 million cells; none of it is built.
+    rnd = random.Random(5)
+    names = [f"f{i:02}" for i in range(24)]
+    edges = [(names[i - d], names[i]) for i in range(24) for d in (1, 2) if i >= d] + [(v, "t") for v in ("f03", "f11", "f20")] + [("t", "z")]
+    rows = [[str(rnd.randrange(2)) for _ in names] for _ in range(400)]
+    rows = [(*r, str(int(r[3] == r[11])), r[20]) for r in rows]
+    train = spark.createDataFrame(rows, ", ".join(f"{v} string" for v in [*names, "t", "z"]))
+    model = BayesNet.fit(train, Dag.from_edges(edges), alpha=2.0)
+    cases = []
+    for i in range(12):
+        missing = set(rnd.sample([*names, "z"], 9))
+        cases.append((i, *[None if v in missing else str(rnd.randrange(2)) for v in [*names, "z"]]))
+    cases.append((99, *[None] * 25))
+    df = spark.createDataFrame(cases, "id long, " + ", ".join(f"{v} string" for v in [*names, "z"]))
+    got = {r.id: r.p_intent for r in model.score_exact(df, "t", [*names, "z"]).collect()}
+    tables = tables_of(model, spark)
+    for i, *case in cases[:-1]:
+        ev = {v: s for v, s in zip([*names, "z"], case) if s is not None}
+        assert got[i] == pytest.approx(_brute_force(model, tables, "t", ev), abs=1e-10)
+    assert 0 < got[99] < 1
 
 
 def test_lookup_equals_exact_when_observed(spark, small):

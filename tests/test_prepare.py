@@ -68,7 +68,7 @@ def test_split_quota_rule(spark):
 )
 def test_quantile_bins(spark, values, edges, bins):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)] + [(99, float("nan")), (98, None)], "id long, x double")
-    fitted = P.fit_edges(P.quantile_edges(df, "x"))
+    fitted = P.quantile_edges(df, "x")
     assert sorted(set(fitted)) == pytest.approx(edges)
     out = {r.id: r for r in P.apply_bins(df, "x", fitted).collect()}
     assert [out[i].bin for i in range(len(values))] == bins
