@@ -243,3 +243,26 @@ def full_report(
     for c in ["accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc", "log_loss", "brier"]:
         both = both.withColumn(c, round_half_away(c, digits))
     return both
+
+
+#: Headings of a printed report, in order.
+REPORT_LABELS = {
+    "model": "Model",
+    "accuracy": "Accuracy",
+    "precision": "Precision",
+    "recall": "Recall",
+    "f1": "F1",
+    "roc_auc": "ROC AUC",
+    "pr_auc": "PR AUC",
+    "log_loss": "Log Loss",
+    "brier": "Brier",
+    "tn": "TN",
+    "fp": "FP",
+    "fn": "FN",
+    "tp": "TP",
+}
+
+
+def labelled_report(report: DataFrame) -> DataFrame:
+    """The report under its printed headings, by model."""
+    return report.orderBy("model").select(*[F.col(c).alias(label) for c, label in REPORT_LABELS.items() if c in report.columns])

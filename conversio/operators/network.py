@@ -25,10 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conversio.schema import FUNNEL_CHAIN, FUNNEL_FEATURES, TARGET
-from conversio.session import materialize
-
-# Largest model-side table (rows, counted first) that is broadcast; larger ones are shuffle-joined.
-MAX_BROADCAST_ROWS = 2_000_000
+from conversio.session import broadcast_if_small, materialize
 
 # Summed posteriors are rounded to this many decimals, so that float noise from the order of
 # the sums cannot split scores that are mathematically tied.
@@ -156,11 +153,6 @@ def positive_state(states: list[str]) -> str:
 # Fitted model
 
 
-def _bounded(table: DataFrame) -> DataFrame:
-    """A materialised model-side table, marked for broadcast if its counted size allows."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
-
-
 def _configuration(columns: list[str], prefix: str = "") -> Column:
     return F.array(*[F.col(prefix + c) for c in columns]).cast("array<string>")
 
@@ -276,7 +268,7 @@ class BayesNet:
             named = F.array(*pairs).cast("array<struct<variable:string,state:string>>")
             grids.append(grid.select(NET, F.lit(node).alias("node"), "node_state", named.alias("parent_states"), _configuration(self.dag.parents[node], "_p_").alias("config"), "_r"))
         every = functools.reduce(DataFrame.unionByName, grids)
-        return every.join(_bounded(self.cells), [NET, "node", "config", "node_state"], "left").select(
+        return every.join(broadcast_if_small(self.cells), [NET, "node", "config", "node_state"], "left").select(
             NET,
             "node",
             "node_state",
@@ -303,7 +295,7 @@ class BayesNet:
         """
         steps = self.dag.summing_order(self.dag.ancestors_of([target, *evidence]), target)
         variables = [node for node, _ in steps]
-        cells = _bounded(self.cells).select(*[F.col(c).alias("_t_" + c) for c in (NET, "node", "config", "node_state", "prob")])
+        cells = broadcast_if_small(self.cells).select(*[F.col(c).alias("_t_" + c) for c in (NET, "node", "config", "node_state", "prob")])
         domains = F.broadcast(self.domains.select(F.col(NET).alias("_d_net"), F.struct(*variables).alias("_d")))
         keys = [NET, *["_e_" + v for v in evidence]]
         work = patterns.select(NET, *[F.col(v).alias("_e_" + v) for v in evidence]).join(domains, F.col(NET) == F.col("_d_net"))
@@ -351,7 +343,7 @@ class BayesNet:
         evidence = [v for v in evidence if v in self.dag.nodes]
         own = (F.col(net) if net else F.lit(0)).alias(NET)
         patterns = df.select(own, *evidence).distinct()
-        found = _bounded(materialize(self.posteriors(patterns, target, evidence, positive or self.positive(target))))
+        found = broadcast_if_small(materialize(self.posteriors(patterns, target, evidence, positive or self.positive(target))))
         keys = [F.col(NET).alias("_q_net"), *[F.col(v).alias("_q_" + v) for v in evidence]]
         same = [(F.col(net) if net else F.lit(0)) == F.col("_q_net"), *[F.col(v).eqNullSafe(F.col("_q_" + v)) for v in evidence]]
         return df.join(found.select(*keys, F.col("p").alias(out_col)), same, "left").drop("_q_net", *["_q_" + v for v in evidence])
@@ -364,7 +356,7 @@ class BayesNet:
         table = table.select(F.col("config").alias("_t_config"), F.col("prob").alias("_t_prob"), F.col("support").alias("_t_support"))
         seen = [F.coalesce(F.col(p).isin(*self.states[p]), F.lit(False)) for p in parents]
         out = df.filter(functools.reduce(lambda a, b: a & b, seen, F.lit(True))).join(
-            _bounded(table), _configuration(parents) == F.col("_t_config"), "left"
+            broadcast_if_small(table), _configuration(parents) == F.col("_t_config"), "left"
         )
         out = out.withColumn(out_col, F.coalesce("_t_prob", F.lit(1.0 / max(1, len(self.states[target])))))
         if support_col:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from conversio.functions import clean_text_category, nan_to_null, split_hash, state_text
 from conversio.schema import FUNNEL_FEATURES, TARGET, TEXT_CATEGORIES
-from conversio.session import materialize
+from conversio.session import broadcast_if_small, materialize
 
 
 def require_label(df: DataFrame, label: str = TARGET) -> DataFrame:
@@ -501,7 +501,9 @@ def assemble_features(
             ),
         )
     )
-    k = codes.groupBy("feature").agg(F.count(F.lit(1)).cast("double").alias("_k"))
+    # The distinct categories; broadcast if few, so that a very common one isn't shuffled.
+    codes = broadcast_if_small(materialize(codes))
+    k = F.broadcast(codes.groupBy("feature").agg(F.count(F.lit(1)).cast("double").alias("_k")))
     out = long.join(codes, ["feature", "_text"], "left").join(k, "feature", "left")
     value = F.when(
         F.col("kind") == "categorical", F.coalesce(F.col("_code"), F.coalesce(F.col("_k"), F.lit(0.0)))

@@ -17,7 +17,7 @@ from conversio.functions import valid_probability
 from conversio.operators import metrics as M
 from conversio.operators.calibration import isotonic_apply, isotonic_fit
 from conversio.plans import session_jobs as S
-from conversio.session import checkpoint_folder
+from conversio.session import materialize
 from conversio.sources import io
 from conversio.sources.tables import read_table
 
@@ -85,9 +85,13 @@ def metrics_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def model_comparison_report(spark: SparkSession, folder: str) -> DataFrame:
+def model_comparison_report(spark: SparkSession, folder: str, show: bool = True) -> DataFrame:
+    """Eight metrics of every logged model side by side; also printed as a labelled table."""
     r = M.full_report(labelled_log(spark, folder), ["model"])
-    return r.select("model", "accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc", "log_loss", "brier", "n")
+    report = materialize(r.select("model", "accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc", "log_loss", "brier", "n"))
+    if show:
+        M.labelled_report(report).show(report.count(), truncate=False)
+    return report
 
 
 def _with_device(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,12 +124,12 @@ def isotonic_fit_log(spark: SparkSession, folder: str) -> DataFrame:
 def isotonic_apply_log(spark: SparkSession, folder: str) -> DataFrame:
     """Calibrate each model's rows scored on or after the cut-off with a map fitted on the
     rows scored before it."""
-    log = labelled_log(spark, folder)
+    log = predictions(spark, folder)
     cut = F.lit(CALIBRATION_CUTOFF).cast("timestamp")
-    knots = isotonic_fit(log.filter(F.col("scored_at") < cut), ["model"], x="p_intent", y="y")
-    checkpoint_folder(spark)
-    knots = knots.checkpoint()  # read several times below; fit it once
-    later = log.filter(F.col("scored_at") >= cut).select("pred_id", "model", "p_intent")
+    # Copies have equal times, so the filters may come first and reach the scan.
+    earlier = M.clean_prediction_log(log.filter(F.col("scored_at") < cut))
+    knots = materialize(isotonic_fit(earlier, ["model"], x="p_intent", y="y"))  # read several times below
+    later = M.clean_prediction_log(log.filter(F.col("scored_at") >= cut)).select("pred_id", "model", "p_intent")
     return isotonic_apply(later, knots, ["model"], x="p_intent").select("pred_id", "model", "p_intent", "p_calibrated")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conversio.operators.calibration import isotonic_apply, isotonic_fit
 from conversio.operators.explain import count_weighted_effects
-from conversio.operators.metrics import brier_score, full_report, ranking_metrics
+from conversio.operators.metrics import brier_score, full_report, labelled_report, ranking_metrics
 from conversio.operators.network import BayesNet, Dag, dag_from_edge_table, funnel_edges
 from conversio.operators.prepare import discrete_sessions, stratified_split
 from conversio.plans import session_jobs as S
@@ -255,7 +255,9 @@ def collider_score_report(spark: SparkSession, folder: str, show: bool = True) -
     report = full_report(scored, ["model"], p="p_intent", y="y").select(
         "model", "accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc", "log_loss", "brier", "tn", "fp", "fn", "tp"
     )
+    report = materialize(report)
     if show:
+        labelled_report(report).show(truncate=False)
         r = report.first()
         print(f"confusion matrix [[TN, FP], [FN, TP]] = [[{r['tn']}, {r['fp']}], [{r['fn']}, {r['tp']}]]")
     return report

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "conversio") -> SparkSession:
@@ -46,3 +47,12 @@ def materialize(df: DataFrame) -> DataFrame:
         checkpoint_folder(spark)
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+#: Largest table (rows, counted first) that is broadcast; larger ones are shuffle-joined.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a materialised table for broadcast if its counted size allows; no large key is then shuffled."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table

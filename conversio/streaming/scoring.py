@@ -1,12 +1,10 @@
 """Streaming scores against a saved network, one current score per session.
 
-Session records are read as a file stream. Each record's evidence is normalised to state
-text and meets the saved network's posterior table (every observed/unobserved pattern,
-model-sized) in a stream-static broadcast join; no row is dropped for lateness. A keyed
-streaming aggregation keeps the latest delivery per session in the state store (the
-greatest ``ingested_at``; identical copies give the same value). Every micro-batch writes
-the sessions whose score changed to a folder of its own, and a session's current score is the
-one in its latest folder. Progress and state live in the checkpoint folder; a batch that is run
+Session records are read as a file stream and their evidence is normalised to state text. A keyed
+streaming aggregation keeps the latest delivery per session in the state store (the greatest
+``ingested_at``; identical copies give the same value); no row is dropped for lateness. Every
+micro-batch scores the sessions that changed and writes them to a folder of its own, and a
+session's current score is the one in its latest folder. Progress and state live in the checkpoint folder; a batch that is run
 again after a stop replaces its own folder only, so a restart neither loses nor repeats rows.
 """
 
@@ -20,6 +18,7 @@ from pyspark.sql import functions as F
 from conversio.functions import clean_text_category
 from conversio.operators.network import BayesNet
 from conversio.schema import FUNNEL_FEATURES, TARGET, TEXT_CATEGORIES
+from conversio.session import materialize
 from conversio.sources.io import SESSION_SCHEMA
 
 
@@ -44,16 +43,13 @@ def start_scoring(
     reader = spark.readStream.schema(SESSION_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
-    evidence = [f for f in features if f in model.dag.nodes]
-    scored = model.score_exact(session_states(stream, features), TARGET, evidence)
-    current = scored.groupBy("session_id").agg(
-        F.max(F.struct("ingested_at", "p_intent")).alias("_c")
-    )
+    states = session_states(reader.parquet(source), features)
+    current = states.groupBy("session_id").agg(F.max(F.struct("ingested_at", *features)).alias("_c"))
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        changed = batch.select("session_id", F.col("_c.ingested_at").alias("ingested_at"), F.col("_c.p_intent").alias("p_intent"))
-        changed.write.mode("overwrite").parquet(os.path.join(table, f"epoch={epoch}"))
+        changed = materialize(batch.select("session_id", "_c.*"))
+        scored = model.score_exact(changed, TARGET, features).select("session_id", "ingested_at", "p_intent")
+        scored.write.mode("overwrite").parquet(os.path.join(table, f"epoch={epoch}"))
 
     return (
         current.writeStream.outputMode("update")
@@ -68,15 +64,3 @@ def current_scores(spark: SparkSession, table: str) -> DataFrame:
     """One row per session: its latest score."""
     latest = F.max_by(F.struct("ingested_at", "p_intent"), "epoch").alias("_c")
     return spark.read.parquet(table).groupBy("session_id").agg(latest).select("session_id", "_c.ingested_at", "_c.p_intent")
-
-
-def stream_source_folder(folder: str, name: str) -> str:
-    """The path a file stream watches for a table stored as ``<name>.parquet``.
-
-    A file stream watches a folder; a table kept as a single file is matched by a pattern
-    inside its folder instead.
-    """
-    path = os.path.join(folder, f"{name}.parquet")
-    if os.path.isfile(path):
-        return os.path.join(folder, f"{name}.parque[t]")
-    return path

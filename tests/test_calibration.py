@@ -38,11 +38,23 @@ def test_matches_max_min_formula_across_buckets(spark, seed):
     rnd = random.Random(seed)
     pts = [(round(rnd.random(), 2), int(rnd.random() < 0.4)) for _ in range(120)]
     df = spark.createDataFrame([("g", p, y) for p, y in pts], "model string, p_intent double, y int")
-    got = {r.p_raw: r.fitted for r in isotonic_fit(df, ["model"], buckets=7).collect()}
+    got = {r.p_raw: r.fitted for r in isotonic_fit(df, ["model"], rows=7).collect()}
     want = _max_min(pts)
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(want[k]) for k in want)
-    knots = isotonic_fit(df, ["model"], buckets=7)
+    knots = isotonic_fit(df, ["model"], rows=7)
     q = spark.createDataFrame([("g", rnd.random()) for _ in range(50)], "model string, p_intent double")
     vals = sorted((r.p_intent, r.p_calibrated) for r in isotonic_apply(q, knots, ["model"], buckets=5).collect())
     assert all(a[1] <= b[1] + 1e-12 for a, b in zip(vals, vals[1:]))
+
+
+@pytest.mark.parametrize("rates", ["rising", "falling", "waves", "late drop"])
+def test_long_groups_are_cut_without_changing_the_fit(spark, rates):
+    rnd = random.Random(7)
+    rate = {"rising": lambda k: k / 90, "falling": lambda k: 1 - k / 90, "waves": lambda k: k % 15 / 15, "late drop": lambda k: k / 90 if k < 85 else 0}[rates]
+    pts = [(k / 90, int(rnd.random() < rate(k))) for k in range(90) for _ in range(40 if k > 84 else 6)]
+    df = spark.createDataFrame([(g, p, y) for g in ("a", None) for p, y in pts], "model string, p_intent double, y int")
+    want = {r.p_raw: r.fitted for r in isotonic_fit(df.filter("model = 'a'"), []).collect()}
+    assert want == pytest.approx(_max_min(pts))
+    got = isotonic_fit(df, ["model"], rows=4).collect()
+    assert len(got) == 180 and all(r.fitted == pytest.approx(want[r.p_raw], abs=1e-12) for r in got)
