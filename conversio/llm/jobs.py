@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from conversio.llm import bpe, jaccard, licences, lines, packing, quality, repeats, sharding, urls, vectors
+from conversio.llm import bins, bpe, clusters, jaccard, licences, lines, packing, quality, repeats, sharding, spelling, urls, vectors
 from conversio.sources.tables import read_table
 
 #: Sites and paths with a fixed decision.
@@ -75,3 +75,18 @@ def find_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def drop_like_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without lines that an earlier line of the corpus is like, and the numbers of those lines."""
     return lines.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster and distance of every usable embedding after three rounds with 16 centroids."""
+    return clusters.cluster_vectors(read_table(spark, folder, "embeddings"))
+
+
+def pack_whole_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents, whole where they fit, into as few sequences of 2048 tokens as can be found."""
+    return bins.pack_whole_documents(read_table(spark, folder, "documents"), tokenizer_text("byte_bpe_50k.json"))
+
+
+def group_corpus_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent words of all documents with the more frequent word that each is a variant of."""
+    return spelling.group_variants(read_table(spark, folder, "documents"))
