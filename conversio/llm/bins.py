@@ -127,7 +127,7 @@ def evolve(lengths: list[int], guests: list[list[Bin]], window: int, rng: random
     """The best packing of an island after some generations."""
     least = -(-sum(lengths) // window)
     population = guests[:]
-    while len(population) < POPULATION:
+    while len(population) < POPULATION and all(len(p) > least for p in population):
         order = list(range(len(lengths)))
         rng.shuffle(order)
         population.append(best_fit(lengths, order, [], window))
