@@ -3,9 +3,12 @@
 Vectors with one label are dealt to cells around sampled centres; a vector near a border also joins
 the neighbouring cell, and looks for its links in its own. Inside a cell, overlapping clusters each
 give a graph whose neighbour lists are pruned robustly (a neighbour that a chosen one already leads to
-is left out); the lists are united. A greedy search walks from the clusters' medoids towards every
-vector and, once in range, expands over everything in range. Pairs count only if their cosine in
-double precision reaches the threshold. Large cells are searched by pairs of blocks.
+is left out), with some farther ones added so that a tight group is not cut off from the next; the
+lists are united. Equal vectors are one node of the graph. A greedy search walks from the clusters'
+medoids towards every vector and, once in range, expands over everything in range. Pairs count only
+if their cosine in double precision reaches the threshold. Each cell's search is audited: some
+queries are compared with the whole cell, and if they lack a link, all are. Large cells are searched
+by pairs of blocks.
 
 Vectors that are NULL, zero, or hold NULL or non-finite parts, and vectors without a label, have no
 links. Each row is a vector of its own, repeated ids and rows included.
@@ -28,10 +31,12 @@ SIMILARITY = 0.98
 CELL_VECTORS = 4000
 MAX_CENTRES = 64
 BLOCK_VECTORS = 12_000
-#: How far over the border between two cells a vector joins the other one, as a share of the centres' distance.
-BORDER = 0.08
 CLUSTER_VECTORS = 400
 NEIGHBOURS, CANDIDATES, SPARE = 16, 48, 4
+#: Beyond the candidates, neighbours are taken at ranks that grow by this factor.
+RANK_STEP = 1.5
+#: Queries of a cell that are compared with all its vectors.
+AUDITED = 64
 BEAM = 8
 #: Queries that walk together; few enough for their marks to stay in a processor's cache.
 QUERIES = 128
@@ -44,7 +49,8 @@ def robust_neighbours(unit: np.ndarray) -> np.ndarray:
     distance = np.sqrt(np.maximum(2 - 2 * unit @ unit.T, 0))
     np.fill_diagonal(distance, np.inf)
     width = min(CANDIDATES, n - 1)
-    near = np.argsort(distance, axis=1)[:, :width]
+    order = np.argsort(distance, axis=1)
+    near = order[:, :width]
     row = np.arange(n)
     own = distance[row[:, None], near]
     lists = [near[:, k] for k in range(min(SPARE, width))]
@@ -54,6 +60,11 @@ def robust_neighbours(unit: np.ndarray) -> np.ndarray:
         pick = near[row, free.argmax(axis=1)]
         lists.append(np.where(some, pick, -1))
         free &= (ALPHA * distance[pick[:, None], near] > own) & (near != pick[:, None])
+    # Vectors with many closer ones need a way out of their group.
+    rank = CANDIDATES
+    while rank < n - 1:
+        lists.append(order[:, rank])
+        rank = int(rank * RANK_STEP)
     return np.column_stack(lists) if lists else np.full((n, 0), -1)
 
 
@@ -123,31 +134,68 @@ def range_search(unit: np.ndarray, queries: np.ndarray, similarity: float = SIMI
 
 def audit_recall(unit: np.ndarray, sample: np.ndarray, similarity: float = SIMILARITY) -> float:
     """Share of the true pairs of some queries that the search finds."""
-    true = (unit[sample] @ unit.T >= similarity).sum() - len(sample)
-    return 1.0 if true <= 0 else sum(len(q) for q, _ in range_search(unit, sample, similarity)) / true
+    true = sum(len(q) for q, _ in full_search(unit, sample, similarity))
+    return sum(len(q) for q, _ in range_search(unit, sample, similarity)) / true if true else 1.0
+
+
+def full_search(unit: np.ndarray, queries: np.ndarray, similarity: float = SIMILARITY) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of ``range_search``, from comparing every query with every vector."""
+    for low in range(0, len(queries), QUERIES):
+        own = queries[low : low + QUERIES]
+        query, node = np.nonzero(unit[own] @ unit.T >= similarity)
+        other = own[query] != node
+        yield own[query[other]], node[other]
+
+
+def unite(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the groups of linked nodes in place; a group's label is its lowest node."""
+    while len(a):
+        low, high = np.minimum(label[a], label[b]), np.maximum(label[a], label[b])
+        apart = low != high
+        a, b = a[apart], b[apart]
+        np.minimum.at(label, high[apart], low[apart])
+        while (label != label[label]).any():
+            label[:] = label[label]
 
 
 def _search_cell(similarity: float) -> object:
+    """Links of a cell's vectors, and the lowest row that each is connected with inside the cell."""
+
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("row").sort_values("row", ignore_index=True)
-        unit = np.stack(rows["unit"].to_numpy())
-        row, part = rows["row"].to_numpy(), rows["own"].to_numpy()
         across = rows["low"].iat[0] != rows["high"].iat[0]
-        links, lowest = np.zeros(len(rows), dtype=np.int64), row.copy()
-        for query, node in range_search(unit, np.flatnonzero(rows["home"].to_numpy()), similarity):
+        part = rows["own"].to_numpy() if across else np.zeros(len(rows), dtype=np.int64)
+        every = np.stack(rows["unit"].to_numpy())
+        # Equal vectors of a block are one node, with the number of its rows as weight.
+        same = np.column_stack([every, part]).view(f"V{8 * (every.shape[1] + 1)}").ravel() if len(rows) else every
+        _, first, node_of = np.unique(same, return_index=True, return_inverse=True)
+        unit, part, home = every[first], part[first], np.zeros(len(first), dtype=bool)
+        home[node_of[rows["home"].to_numpy()]] = True
+        weight = np.bincount(node_of)
+        links = np.zeros(len(first), dtype=np.int64) if across else weight - 1
+        label, queries = np.arange(len(first)), np.flatnonzero(home)
+        sample = queries[:: max(1, len(queries) // AUDITED)]
+        find = range_search if audit_recall(unit, sample, similarity) == 1 else full_search
+        for query, node in find(unit, queries, similarity):
             if across:
                 other = part[query] != part[node]
                 query, node = query[other], node[other]
-            links += np.bincount(query, minlength=len(rows))
-            np.minimum.at(lowest, query, row[node])
-            np.minimum.at(lowest, node, row[query])
-        return pd.DataFrame({"row": row, "links": links, "lowest": lowest})
+            links += np.bincount(query, weight[node], minlength=len(first)).astype(np.int64)
+            unite(label, query, node)
+        lowest = np.full(len(first), np.iinfo(np.int64).max)
+        np.minimum.at(lowest, label[node_of], rows["row"].to_numpy())
+        return pd.DataFrame({"row": rows["row"], "links": np.where(rows["home"], links[node_of], 0), "lowest": lowest[label[node_of]]})
 
     return search
 
 
-def _deal_to_cells(centres: dict[int, np.ndarray]) -> object:
-    """Rows of each vector for its own cell and for those whose border is close."""
+def _deal_to_cells(centres: dict[int, np.ndarray], similarity: float) -> object:
+    """Rows of each vector for its own cell and for every cell that may hold one of its links.
+
+    Linked vectors are at most ``reach`` apart, so one that is closer to another centre is closer by
+    no more than that share of the distance between the two centres.
+    """
+    reach = float(np.sqrt(2 - 2 * similarity)) + 1e-9
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -155,7 +203,7 @@ def _deal_to_cells(centres: dict[int, np.ndarray]) -> object:
                 near = np.stack(rows["unit"].to_numpy()) @ centres[label].T
                 home = near.argmax(axis=1)
                 gap = np.linalg.norm(centres[label][home][:, None] - centres[label][None], axis=2)
-                at, cell = np.nonzero(near.max(axis=1)[:, None] - near <= BORDER * gap)
+                at, cell = np.nonzero(near.max(axis=1)[:, None] - near <= reach * gap)
                 out = rows.iloc[at][["row", "label", "unit"]]
                 yield out.assign(cell=cell.astype(np.int32), home=home[at] == cell)
 
@@ -187,7 +235,7 @@ def link_vectors(embeddings: DataFrame, similarity: float = SIMILARITY) -> DataF
     most = max(wanted.values(), default=0)
     picked = usable.withColumn("at", F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("row")))).filter(F.col("at") <= most).select("label", "at", "unit").collect()
     centres = {label: np.array([r.unit for r in picked if r.label == label and r.at <= n]) for label, n in wanted.items()}
-    dealt = usable.mapInPandas(_deal_to_cells(centres), "row long, label long, unit array<double>, cell int, home boolean").checkpoint()
+    dealt = usable.mapInPandas(_deal_to_cells(centres, similarity), "row long, label long, unit array<double>, cell int, home boolean").checkpoint()
     sizes = dealt.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("parts")).checkpoint()
     found = (
         dealt.join(F.broadcast(sizes), ["label", "cell"])
