@@ -2,9 +2,10 @@
 
 A text is cut into sentences, each is normalised to lower-case words, and known ones are replaced by
 their identifiers. A licence is found where the identifiers of one of its rules occur in the rule's
-order; other sentences may stand between them, and a rule that a longer fitting rule contains yields
-to it. Texts without any of the words that every known
-sentence has one of are not cut at all.
+order; other sentences may stand between them. A rule that a longer one contains yields to it where
+both fit the same sentences, and still counts where they stand again. Texts are cut in two ways, with
+and without line ends, and show what either way finds. Texts without any of the words that every
+known sentence has one of are not cut at all.
 
 NULL and empty texts, and texts without a known sentence, have no licence. Repeated rows and ids give
 a row each.
@@ -105,22 +106,30 @@ def scan_licences(documents: DataFrame) -> DataFrame:
     of_clause, parts = known_clauses()
     text = F.coalesce(F.col("text"), F.lit(""))
     none = F.array().cast("array<string>")
-    by_clause, by_line = _identifiers(text, CLAUSE_END, of_clause), _identifiers(text, LINE_END, of_clause)
-    # A wrapped licence text has line breaks inside sentences; a notice may follow a line without a closing mark.
-    found = F.when(F.size("by_clause") >= F.size("by_line"), F.col("by_clause")).otherwise(F.col("by_line"))
     cued = text.rlike("(?i)" + "|".join(CUE_WORDS))
-    rows = documents.select("doc_id", F.when(cued, by_clause).otherwise(none).alias("by_clause"), F.when(cued, by_line).otherwise(none).alias("by_line"))
-    rows = rows.select("doc_id", found.alias("sentences"))
-    order = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
+    # A wrapped licence text has line breaks inside sentences; a notice may follow a line without a closing mark.
+    cuts = {"by_clause": CLAUSE_END, "by_line": LINE_END}
+    rows = documents.select("doc_id", *[F.when(cued, _identifiers(text, ends, of_clause)).otherwise(none).alias(name) for name, ends in cuts.items()])
+    more = F.when(F.size("by_clause") >= F.size("by_line"), F.col("by_clause")).otherwise(F.col("by_line"))
+    shown = F.array_distinct(F.concat(*[_licences(F.col(name), parts) for name in cuts]))
+    return rows.select("doc_id", more.alias("sentences"), F.when(F.size(more) > 0, shown).otherwise(none).alias("licences"))
+
+
+def _licences(identifiers: Column, parts: dict[str, list[str]]) -> Column:
+    """The licences whose rules fit a sequence of identifiers."""
+    order = F.concat(F.lit(" "), F.array_join(identifiers, "  "), F.lit(" "))
 
-    def fits(names: list[str]) -> Column:
-        return order.rlike(".*".join(f" {re.escape(p)} " for name in names for p in parts[name]))
+    def pattern(names: list[str]) -> str:
+        marks = [f" {re.escape(p)} " for name in names for p in parts[name]]
+        # What stands between is kept, and the rule doesn't reach over a second beginning of it.
+        return f"((?:(?!{marks[0]}).)*?)".join(marks)
 
     shown = []
     for licence, names in RULES:
-        fit = fits(names)
+        rest = order
         for _, longer in RULES:
             if set(names) < set(longer):
-                fit = fit & ~fits(longer)
-        shown.append(F.when(fit, F.lit(licence)))
-    return rows.withColumn("licences", F.when(F.size("sentences") > 0, F.array_distinct(F.array_compact(F.array(*shown)))).otherwise(none))
+                gaps = sum(len(parts[name]) for name in longer) - 1
+                rest = F.regexp_replace(rest, pattern(longer), "".join(f"${k + 1}" for k in range(gaps)))
+        shown.append(F.when(rest.rlike(pattern(names)), F.lit(licence)))
+    return F.array_compact(F.array(*shown))
