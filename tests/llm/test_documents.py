@@ -91,6 +91,28 @@ def test_ring_overflow_moves_clockwise():
     assert sharding.plan_ring([5, 0, 1], [0, 1, 2], 3) == [(0, 0, 2, 0, 0), (2, 0, 1, 2, 0), (0, 2, 4, 1, 0), (0, 4, 5, 2, 1)]
 
 
+def test_a_further_shard_moves_few_documents_and_a_new_partitioning_none(spark):
+    n = 30_000
+    table = spark.range(n).selectExpr("id AS doc_id", "'text' AS text")
+    placed = {shards: {r.doc_id: r.shard for r in sharding.place_documents(table, shards).collect()} for shards in (24, 25)}
+    moved = sum(placed[25][k] != s for k, s in placed[24].items())
+    assert n / 25 <= moved < 4 * n / 25
+    again = sharding.place_documents(table.repartition(7, "text", "doc_id"), 24).collect()
+    assert {r.doc_id: r.shard for r in again} == placed[24]
+
+
+def test_documents_go_to_the_next_point_unless_its_shard_is_full(spark):
+    rows = [(k, "x") for k in range(500)] + [(7, "again")] * 300 + [(None, None)] * 9000
+    found = sharding.place_documents(spark.createDataFrame(rows, "doc_id long, text string"), 5, 16).collect()
+    assert Counter(r.shard for r in found) == {s: 1960 for s in range(5)}
+    assert all(sorted(r.slot for r in found if r.shard == s) == list(range(1960)) for s in range(5))
+    ring = sharding.ring_points(5, 16)
+    places = {r.doc_id: r.place for r in spark.range(500).selectExpr("id AS doc_id", "shiftrightunsigned(xxhash64(id), 1) AS place").collect()}
+    own = {k: next((s for at, s in ring if at >= place), ring[0][1]) for k, place in places.items()}
+    few = sharding.place_documents(spark.createDataFrame([(k, "x") for k in range(500)], "doc_id long, text string"), 5, 16).collect()
+    assert sum(r.shard == own[r.doc_id] for r in few) == sum(min(100, n) for n in Counter(own.values()).values())
+
+
 def test_url_rules_and_patterns(spark):
     addresses = [f"http://site{k}.example.net/{('es', 'en')[k % 2]}/{k}" for k in range(40)] + ["https://WWW.Example.com/en/x?y=1", "http://example.com/en/", "http://badexample.com/fr/a#b", "no address", None, "x://h"]
     found = {r.page_id: r for r in urls.judge_urls(spark.createDataFrame(list(enumerate(addresses)), "page_id long, url string"), jobs.URL_RULES).collect()}
@@ -118,9 +140,14 @@ def test_licences(spark):
         f"{s['mit-grant']}:\n\n{s['mit-notice']}.\n\n{s['mit-warranty']}.".replace("copy of", "copy\nof"),
         f"{s['bsd-grant']}:\n1. {s['bsd-source']}.\n2. {s['bsd-binary']}.\n{s['bsd-names']}.",
         "a line\nReleased under the MIT License.\nmore", f"{s['mit-notice']}. {s['mit-grant']}.", None, "",
+        f"My tool\nReleased under the MIT License\nUsage notes\n\n{s['gpl3-work']}.".replace("GNU General", "GNU\nGeneral"),
     ]
+    two, three = (". ".join(s[f"bsd-{k}"] for k in names) + "." for names in (("grant", "source", "binary"), ("grant", "source", "binary", "names")))
+    texts += [f"{three}\n\n{two}", f"{two}\n\n{three}", f"{three}\n\n{three}", three.replace(s["bsd-binary"], f"{s['mit-name']}. {s['bsd-binary']}")]
     found = {r.doc_id: r.licences for r in licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
-    assert found == {0: ["MIT"], 1: ["BSD-3-Clause"], 2: ["MIT"], 3: [], 4: [], 5: []}
+    assert found == {0: ["MIT"], 1: ["BSD-3-Clause"], 2: ["MIT"], 3: [], 4: [], 5: [],
+                     6: ["GPL-3.0-only", "MIT"], 7: ["BSD-2-Clause", "BSD-3-Clause"], 8: ["BSD-2-Clause", "BSD-3-Clause"],
+                     9: ["BSD-3-Clause"], 10: ["MIT", "BSD-3-Clause"]}
 
 
 def test_empty_tables(spark):
