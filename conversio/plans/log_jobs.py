@@ -133,19 +133,44 @@ def isotonic_apply_log(spark: SparkSession, folder: str) -> DataFrame:
     return isotonic_apply(later, knots, ["model"], x="p_intent").select("pred_id", "model", "p_intent", "p_calibrated")
 
 
+def current_scores(log: DataFrame) -> DataFrame:
+    """Each model's latest usable score of a session (ties to the larger pred_id), from one partial aggregate."""
+    latest = F.max_by(F.struct("p_intent", "scored_at"), F.struct("scored_at", "pred_id")).alias("_c")
+    return log.filter(valid_probability("p_intent")).groupBy("model", "session_id").agg(latest).select("model", "session_id", "_c.*")
+
+
 def target_sessions_by_score(spark: SparkSession, folder: str, top: int = 1000) -> DataFrame:
-    """Per model, the ``top`` sessions with the highest current score.
+    """Per model, the ``top`` sessions with the highest current score."""
+    order = Window.partitionBy("model").orderBy(F.col("p_intent").desc(), F.col("session_id").asc())
+    ranked = current_scores(predictions(spark, folder)).withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.filter(F.col("rank") <= top).select("model", "rank", "session_id", "p_intent", "scored_at")
+
 
-    The current score of (model, session) is its latest row (ties to the larger pred_id),
-    found with one partial aggregate; the per-model ranking keeps only the top rows.
+def paired_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """AUROC and Brier score of each two models on the sessions that both have scored.
+
+    A session has one current score for each model, so its pairs are few however often it was scored.
     """
-    log = predictions(spark, folder).filter(valid_probability("p_intent"))
-    latest = log.groupBy("model", "session_id").agg(
-        F.max_by(F.struct("p_intent", "scored_at"), F.struct("scored_at", "pred_id")).alias("_c")
+    labels = S.clean_sessions(spark, folder, []).select("session_id", F.col("intent").alias("y"))
+    scores = current_scores(predictions(spark, folder)).groupBy("session_id").agg(F.sort_array(F.collect_list(F.struct("model", "p_intent"))).alias("s"))
+    couples = F.flatten(F.transform("s", lambda a: F.transform(F.filter("s", lambda b: b["model"] > a["model"]), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    pairs = materialize(
+        scores.filter(F.size("s") > 1)
+        .join(labels, "session_id")
+        .select("y", F.inline(couples))
+        .select("y", F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b"), F.col("a.p_intent").alias("p_a"), F.col("b.p_intent").alias("p_b"))
+    )
+    key = ["model_a", "model_b"]
+    error = {side: F.pow(F.col(f"p_{side}") - F.col("y"), 2) for side in "ab"}
+    gap = error["a"] - error["b"]
+    sums = pairs.groupBy(*key).agg(
+        *[F.avg(e).alias(f"brier_{side}") for side, e in error.items()],
+        F.round(F.avg(gap), 10).alias("brier_diff"),
+        F.round(F.stddev_samp(gap) / F.sqrt(F.count(F.lit(1))), 10).alias("diff_se"),
     )
-    order = Window.partitionBy("model").orderBy(F.col("_c.p_intent").desc(), F.col("session_id").asc())
-    ranked = latest.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= top)
-    return ranked.select("model", "rank", "session_id", F.col("_c.p_intent").alias("p_intent"), F.col("_c.scored_at").alias("scored_at"))
+    ranks = {side: M.ranking_metrics(pairs, key, p=f"p_{side}").withColumnRenamed("auroc", f"auroc_{side}") for side in "ab"}
+    joined = ranks["a"].join(ranks["b"].select(*key, "auroc_b"), key).join(sums, key)
+    return joined.select(*key, "n", "positives", "auroc_a", "auroc_b", "brier_a", "brier_b", "brier_diff", "diff_se")
 
 
 def predictions_sink(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

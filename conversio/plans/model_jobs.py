@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from conversio.operators import prepare as P
 from conversio.operators.metrics import probability_report
 from conversio.operators.network import BayesNet, Dag, funnel_edges
-from conversio.operators.structure import structure_scores
+from conversio.operators.structure import best_parents, parent_set_scores, structure_scores
 from conversio.plans import session_jobs as S
 from conversio.plans.network_jobs import fit_funnel
 from conversio.schema import FUNNEL_FEATURES, TARGET, VISIT_TO_SESSION
@@ -82,6 +82,24 @@ def bn_structure_score(spark: SparkSession, folder: str, alpha: float = 1.0) ->
     return structure_scores(train, dags, alpha)
 
 
+def bn_structure_learn(spark: SparkSession, folder: str, out_dir: str | None = None, alpha: float = 1.0) -> DataFrame:
+    """For every variable, the earlier variables that explain it best on the training sessions.
+
+    The learned edges are written to ``out_dir`` (a new folder unless given) as a saved network
+    named "learned", in the form that ``dag_from_edge_table`` reads.
+    """
+    order = [*FUNNEL_FEATURES, TARGET]
+    train = S.split_session_states(spark, folder).filter(~F.col("is_validation")).select(*[F.col(v).cast("string").alias(v) for v in order])
+    scores = materialize(parent_set_scores(train, order, alpha))
+    dag = _funnel()
+    funnel = spark.createDataFrame([(v, [p for p in order if p in dag.parents[v]]) for v in order], "variable string, parents array<string>")
+    now = funnel.join(scores, ["variable", "parents"]).select("variable", F.col("family_score").alias("funnel_score"))
+    best = materialize(best_parents(scores).join(now, "variable"))
+    edges = best.select(F.lit("learned").alias("model"), F.explode("parents").alias("parent"), F.col("variable").alias("child"))
+    edges.write.mode("overwrite").parquet(out_dir or io.output_folder(spark, "learned_network"))
+    return best
+
+
 def network_promotion(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Held-out quality of a fresh funnel network and of every saved one; the best is published.
 

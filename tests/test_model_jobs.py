@@ -1,15 +1,17 @@
 """Networks fitted for weeks, folds and bins, and their selection, against plain enumeration."""
 
 import datetime as dt
+import itertools
 import math
 import os
+from collections import Counter
 
 import brute
 import pytest
 from pyspark.sql import functions as F
 
 from conversio.operators import prepare as P
-from conversio.operators.network import BayesNet, Dag
+from conversio.operators.network import BayesNet, Dag, dag_from_edge_table
 from conversio.operators.structure import log_gamma, structure_scores
 from conversio.plans import model_jobs as J
 from conversio.schema import FUNNEL_FEATURES, TARGET
@@ -87,6 +89,32 @@ def test_structure_scores_cover_every_model(spark, small):
     assert len(got) == 9 * len({r.model for r in got}) and len({r.model_score for r in got if r.model.startswith("bn_funnel_a1")}) == 1
 
 
+def test_learned_parents_have_the_best_score(spark, small, scratch):
+    out = os.path.join(scratch, "learned")
+    got = {r.variable: r for r in J.bn_structure_learn(spark, small, out_dir=out).collect()}
+    order = [*FUNNEL_FEATURES, TARGET]
+    train, _ = brute.split(brute.clean(brute.sessions(small)))
+    rows = [r for r in train if all(r[v] is not None for v in order)]
+    size = {v: len({r[v] for r in rows}) for v in order}
+
+    def score(variable, parents):
+        q, cells = math.prod(size[p] for p in parents), {}
+        for r in rows:
+            own = cells.setdefault(tuple(r[p] for p in parents), Counter())
+            own[r[variable]] += 1
+        a, b = 1 / q, 1 / q / size[variable]
+        return sum(math.lgamma(a) - math.lgamma(a + c.total()) + sum(math.lgamma(b + n) - math.lgamma(b) for n in c.values()) for c in cells.values())
+
+    for k, v in enumerate(order):
+        sets = {c: score(v, c) for n in range(k + 1) for c in itertools.combinations(order[:k], n)}
+        close = [c for c, x in sets.items() if x >= max(sets.values()) - 0.001]
+        best = min(close, key=lambda c: (len(c), ",".join(c)))
+        assert tuple(got[v].parents) == best and got[v].family_score == pytest.approx(sets[best], abs=1e-8)
+        assert got[v].funnel_score == pytest.approx(sets[tuple(p for p in order if p in brute.FUNNEL[v])], abs=1e-8)
+    saved = dag_from_edge_table(spark.read.parquet(out), "learned")
+    assert all(set(saved.parents[v]) == set(got[v].parents) for v in saved.nodes)
+
+
 def test_promotion_compares_all_on_the_same_sessions(spark, small, scratch):
     out = os.path.join(scratch, "best")
     got = {r.model: r for r in J.network_promotion(spark, small, out_dir=out).collect()}
