@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from conversio.operators import boosting as B
 from conversio.operators.calibration import isotonic_apply, isotonic_fit
-from conversio.operators.metrics import full_report
+from conversio.operators.metrics import full_report, probability_report
+from conversio.operators.prepare import stratified_split
 from conversio.plans import session_jobs as S
-from conversio.plans.network_jobs import materialize
 from conversio.schema import FUNNEL_FEATURES, TARGET
+from conversio.session import materialize
 from conversio.sources import io
 from conversio.sources.tables import read_table
 
@@ -39,9 +40,8 @@ def _key(spark: SparkSession, folder: str, table: str, settings: dict) -> tuple:
 
 def session_split(spark: SparkSession, folder: str) -> DataFrame:
     """Clean sessions (typed as stored) with the seeded split flag."""
-    clean = S.clean_sessions(spark, folder, FUNNEL_FEATURES)
-    flags = S.split_session_states(spark, folder).select("session_id", "is_validation")
-    return materialize(clean.select("session_id", *FUNNEL_FEATURES, TARGET).join(flags, "session_id"))
+    clean = S.clean_sessions(spark, folder, FUNNEL_FEATURES).select("session_id", *FUNNEL_FEATURES, TARGET)
+    return materialize(stratified_split(clean, "session_id", TARGET))
 
 
 def session_model(spark: SparkSession, folder: str):
@@ -71,6 +71,27 @@ def gbt_score(spark: SparkSession, folder: str) -> DataFrame:
     return isotonic_apply(raw, _calibrator(spark, folder), [], x="p_raw").select("session_id", "p_raw", "p_calibrated")
 
 
+def gbt_calibration_holdout(spark: SparkSession, folder: str, show: bool = True) -> DataFrame:
+    """Calibrated scores whose calibrator saw neither the trees' training sessions nor those that judge it.
+
+    The seeded split is applied again to the training sessions: its validation share fits the
+    isotonic map, and the rest trains the trees. Prints the validation metrics before and after.
+    """
+    split = session_split(spark, folder)
+    train = materialize(stratified_split(split.filter(~F.col("is_validation")).drop("is_validation"), "session_id", TARGET))
+    model = B.train_gbt(train.filter(~F.col("is_validation")), SESSION_CATEGORICAL, SESSION_NUMERIC, TARGET, **SESSION_SETTINGS)
+    parts = {"calibration": train.filter("is_validation"), "validation": split.filter("is_validation")}
+    scored = [B.score(model, rows, keep=["session_id", TARGET]).withColumn("part", F.lit(part)) for part, rows in parts.items()]
+    raw = materialize(scored[0].unionByName(scored[1]).select("session_id", "part", "p_raw", F.col(TARGET).alias("y")))
+    knots = materialize(isotonic_fit(raw.filter("part = 'calibration'"), [], x="p_raw", y="y"))
+    out = materialize(isotonic_apply(raw, knots, [], x="p_raw").select("session_id", "part", "p_raw", "p_calibrated", "y"))
+    if show:
+        both = F.array(*[F.struct(F.lit(c).alias("score"), F.col(c).alias("p")) for c in ("p_raw", "p_calibrated")])
+        valid = out.filter("part = 'validation'").select("y", F.inline(both))
+        probability_report(valid, ["score"], p="p", y="y").select("score", "n", "auroc", "average_precision", "brier").orderBy(F.desc("score")).show()
+    return out
+
+
 def importance_table(spark: SparkSession, model: B.BoostedModel) -> DataFrame:
     rows = sorted(B.feature_importance(model), key=lambda fi: (-fi[1], fi[0]))
     return spark.createDataFrame(

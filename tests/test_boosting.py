@@ -1,6 +1,9 @@
+import brute
 import numpy as np
+import pytest
 
 from conversio.operators import boosting as B
+from conversio.plans import boosting_jobs
 
 ROWS = [
     (k, source, device, flag, int((flag == 1 and source != "ads") or k % 11 == 0))
@@ -37,3 +40,18 @@ def test_three_classes_are_each_held_against_the_rest(spark):
     rows = spark.createDataFrame([(k, f"c{k % 3}", k % 3) for k in range(60)], "id long, source string, y int")
     model = B.train_gbt(rows, ["source"], [], "y", max_iter=40)
     assert B.score(model, rows, ["y"]).filter("y_pred != y").count() == 0
+
+
+def test_calibrator_is_fitted_on_its_own_part(spark, small):
+    rows = boosting_jobs.gbt_calibration_holdout(spark, small, show=False).collect()
+    train, valid = brute.split(brute.clean(brute.sessions(small)))
+    _, calibration = brute.split(train)
+    for part, own in (("validation", valid), ("calibration", calibration)):
+        assert {(r.session_id, r.y) for r in rows if r.part == part} == {(r["session_id"], int(r["intent"])) for r in own}
+    assert len(rows) == len(valid) + len(calibration) and all(0 < r.p_raw < 1 for r in rows)
+    fitted = [r for r in rows if r.part == "calibration"]
+    assert sum(r.p_calibrated for r in fitted) == pytest.approx(sum(r.y for r in fitted))
+    xs, at = np.unique([r.p_raw for r in fitted], return_index=True)
+    again = np.interp([r.p_raw for r in rows], xs, [fitted[k].p_calibrated for k in at])
+    assert again == pytest.approx([r.p_calibrated for r in rows], abs=1e-9)
+    assert (np.diff([fitted[k].p_calibrated for k in at]) >= 0).all()

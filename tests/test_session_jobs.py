@@ -29,4 +29,4 @@ def test_stream_goes_on_where_it_stopped(spark, small, scratch):
     assert found.count() == whole.count() == sessions.select("session_id").distinct().count() > first
     assert found.exceptAll(whole).count() == 0
     changed = sessions.filter(late).select("session_id").distinct().count()
-    assert spark.read.parquet(scratch + "/work/scores").filter("epoch > 0").count() == changed
+    assert spark.read.parquet(scratch + "/work/run-0/scores").filter("epoch > 0").count() == changed
