@@ -9,6 +9,7 @@ from conversio.operators import explain as E
 from conversio.operators import metrics as M
 from conversio.plans.log_jobs import labelled_log
 from conversio.schema import FUNNEL_FEATURES
+from conversio.session import show_all
 from conversio.sources.tables import read_table
 
 DRILL_DOWN_FEATURE = "reached_checkout"
@@ -55,11 +56,11 @@ def cpt_explain_report(spark: SparkSession, folder: str, show: bool = True) -> D
     if show:
         mi = E.mutual_information(c)
         top = E.top_features(mi, 10)
-        top.orderBy("model", "rank").show(60, truncate=False)
+        show_all(top.orderBy("model", "rank"))
         first = top.filter(F.col("drill_down")).select("model", F.col("feature").alias("_top"))
         effects = E.marginal_effects(c).join(first, "model").filter(F.col("feature") == F.col("_top"))
-        effects.orderBy("model", F.col("expected_p_intent_1").desc(), "state").show(60, truncate=False)
+        show_all(effects.orderBy("model", F.col("expected_p_intent_1").desc(), "state"))
         log = labelled_log(spark, folder)
-        M.reliability_curve(log, ["model"]).orderBy("model", "bin_left").show(60)
-        M.probability_report(log, ["model"]).orderBy("model").show()
+        show_all(M.reliability_curve(log, ["model"]).orderBy("model", "bin_left"))
+        show_all(M.probability_report(log, ["model"]).orderBy("model"))
     return report

@@ -17,7 +17,7 @@ from conversio.functions import valid_probability
 from conversio.operators import metrics as M
 from conversio.operators.calibration import isotonic_apply, isotonic_fit
 from conversio.plans import session_jobs as S
-from conversio.session import materialize
+from conversio.session import materialize, show_all
 from conversio.sources import io
 from conversio.sources.tables import read_table
 
@@ -90,7 +90,7 @@ def model_comparison_report(spark: SparkSession, folder: str, show: bool = True)
     r = M.full_report(labelled_log(spark, folder), ["model"])
     report = materialize(r.select("model", "accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc", "log_loss", "brier", "n"))
     if show:
-        M.labelled_report(report).show(report.count(), truncate=False)
+        show_all(M.labelled_report(report))
     return report
 
 

@@ -17,7 +17,7 @@ from conversio.operators.network import BayesNet, Dag, dag_from_edge_table, funn
 from conversio.operators.prepare import discrete_sessions, stratified_split
 from conversio.plans import session_jobs as S
 from conversio.schema import COLLIDER_EVIDENCE, FUNNEL_FEATURES, TARGET
-from conversio.session import materialize
+from conversio.session import materialize, show_all
 from conversio.sources import io
 from conversio.sources.tables import read_table
 
@@ -240,12 +240,8 @@ def bn_attribute_posteriors(spark: SparkSession, folder: str, show: bool = True)
         F.round(1.0 - F.col("p"), 2).alias("intent_low"),
     )
     if show:
-        out.select(
-            F.col("attribute").alias("Attribute"),
-            F.col("value").alias("Value"),
-            F.col("intent_high").alias("Intent = High"),
-            F.col("intent_low").alias("Intent = Low"),
-        ).orderBy("Attribute", "Value").show()
+        titles = {"attribute": "Attribute", "value": "Value", "intent_high": "Intent = High", "intent_low": "Intent = Low"}
+        show_all(out.orderBy("attribute", "value").withColumnsRenamed(titles))
     return out
 
 

@@ -56,3 +56,9 @@ MAX_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a materialised table for broadcast if its counted size allows; no large key is then shuffled."""
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
+def show_all(table: DataFrame) -> None:
+    """Print every row of a small result, such as one with a row for each model or state."""
+    rows = materialize(table)
+    rows.show(rows.count(), truncate=False)
