@@ -3,8 +3,9 @@
 A document first has to pass two plain rules (enough words, few repeated word windows). Then every
 line with a word is labelled content or boilerplate by Viterbi decoding of a conditional random
 field over the document's lines, and the document stays if at least half of its words stand in
-content lines. The field is fitted on a bounded sample of documents with a quality label: lines of
-good documents count as content, lines of bad ones as boilerplate.
+content lines. The field is fitted on a bounded sample of documents with a quality label. Lines of good
+documents count as content. A bad document holds both kinds: lines that look like those of good
+documents count as content too, as long as boilerplate keeps more than half of its words.
 
 Without labelled documents of both kinds there is no field, and the plain rules decide alone. A
 NULL or blank text has no words and is rejected. Repeated rows and repeated ids are judged row by
@@ -30,7 +31,11 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MIN_CONTENT_SHARE = 0.5
 WINDOW_WORDS = 8
-FEATURES = 11
+FEATURES = 13
+#: Symbols, or words equal to the one before, for each word of a line that has many of them.
+OFTEN = 0.2
+#: The feature that tells how many words a line has.
+LINE_LENGTH = 5
 #: Longer chains of lines are cut into chains of this length for fitting, never for decoding.
 FIT_CHAIN_LINES = 32
 
@@ -102,18 +107,22 @@ def count_texts(data: np.ndarray, bounds: np.ndarray) -> Counts:
         return arrays.count_between(np.flatnonzero(table[data]), start, end)
 
     first_word = word_at[full]
+    symbols = arrays.count_between(symbol, start, end) / line_words
+    echoes = arrays.count_between(echo, first_word, first_word + line_words) / line_words
     features = np.column_stack([
         np.ones(len(full)),
         count(_UPPER) / np.maximum(chars, 1),
-        np.minimum(arrays.count_between(symbol, start, end) / line_words, 3),
+        np.minimum(symbols, 3),
         count(_DIGIT) / np.maximum(chars, 1),
         np.minimum(count(_MARK) / line_words, 3),
         np.log1p(line_words) / 4,
         np.minimum(chars / line_words, 30) / 10,
         copy,
         arrays.count_between(in_repeat, first_word, first_word + line_words) / line_words,
-        arrays.count_between(echo, first_word, first_word + line_words) / line_words,
+        echoes,
         line_words < 3,
+        symbols > OFTEN,
+        echoes > OFTEN,
     ])
     return Counts(by_row, row, line_words, features)
 
@@ -184,6 +193,22 @@ def fit_chain(features: np.ndarray, chain: np.ndarray, label: np.ndarray, steps:
     return ChainModel(weights[:-4].reshape(-1, 2), weights[-4:].reshape(2, 2))
 
 
+def label_lines(features: np.ndarray, document: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Labels for the lines of judged documents; ``good`` is the judgement of each line's document.
+
+    A model of single lines, without their neighbours, tells which lines of a bad document look good.
+    """
+    alone = fit_chain(features, np.arange(len(good)), good)
+    odds = features @ (alone.emit[:, 1] - alone.emit[:, 0])
+    words = np.expm1(4 * features[:, LINE_LENGTH])
+    order = np.lexsort((-odds, document))
+    ahead = np.cumsum(words[order])
+    first = np.searchsorted(document[order], document[order])
+    share = np.empty(len(good))
+    share[order] = (ahead - (ahead - words[order])[first]) / np.bincount(document, weights=words)[document[order]]
+    return np.where((good == 1) | (odds > 0) & (share < MIN_CONTENT_SHARE), 1, 0)
+
+
 def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         quality = batch.column("quality").to_numpy(zero_copy_only=False)
@@ -222,8 +247,10 @@ def fit_line_model(documents: DataFrame, labels: DataFrame, sample: int = TRAINI
     rows.sort(key=lambda r: (r.quality, len(r.features), r.features[:FEATURES]))
     size = [len(r.features) // FEATURES for r in rows]
     features = np.concatenate([r.features for r in rows]).reshape(-1, FEATURES)
+    # Chains restart with each document and after every FIT_CHAIN_LINES lines of a long one.
     chain = np.concatenate([np.arange(n) // FIT_CHAIN_LINES for n in size]) + np.repeat(np.cumsum(size), size)
-    return fit_chain(features, chain, np.repeat([r.quality for r in rows], size))
+    by_line = label_lines(features, np.repeat(np.arange(len(size)), size), np.repeat([r.quality for r in rows], size))
+    return fit_chain(features, chain, by_line)
 
 
 COUNT_COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

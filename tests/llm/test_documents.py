@@ -79,6 +79,19 @@ def test_line_model_tells_held_out_documents_apart(spark):
     assert quality.fit_line_model(table.select("doc_id", "text"), table.filter("quality = 1").select("doc_id", "quality")) is None
 
 
+def test_lines_of_one_document_get_different_labels(spark):
+    draw = np.random.default_rng(8)
+    word = lambda: "".join(draw.choice(list("abcdefgh"), draw.integers(2, 9)))
+    good = lambda: " ".join(word() for _ in range(draw.integers(8, 20))) + "."
+    menu = lambda: " | ".join(word() for _ in range(draw.integers(8, 20)))
+    rows = [(k, "\n".join([good() for _ in range(6)] if k % 2 else [good(), good(), *(menu() for _ in range(4))]), k % 2) for k in range(120)]
+    rows += [(200, "\n".join([good(), good(), good(), menu()]), None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    found = {r.doc_id: r for r in quality.judge_documents(table, quality.fit_line_model(table, table.select("doc_id", "quality"))).collect()}
+    assert all(found[k].kept == bool(k % 2) and (found[k].content_share == 1 if k % 2 else 0 < found[k].content_share < 0.5) for k in range(120))
+    assert found[200].kept and 0.4 < found[200].content_share < 1
+
+
 def test_shards_are_even_and_slots_gapless(documents):
     found = sharding.place_documents(documents, shards=3, points=8).toPandas()
     assert len(found) == len(TEXTS)
