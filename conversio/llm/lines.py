@@ -1,19 +1,19 @@
 """Fuzzy removal of repeated lines: of each group of like lines in a corpus, one occurrence stays.
 
-Lines are normalised (lower case, words only, every digit the same) and equal ones merged. A SimHash
-of the words is cut into five blocks; fingerprints that differ in three bits at most agree in two
-whole blocks, so they meet under one of ten pairs of blocks. Lines whose fingerprints meet are then
-compared by edit similarity, and lines linked that way form a group. Its first occurrence, by
-document id and line number, stays, and the other lines go from their documents.
-
-Lines of fewer than five words stay as they are: they carry structure and repeat by nature. NULL and
-empty texts have no such lines. Rows with equal id and text are one document. Only ``text`` changes.
+Lines are normalised (lower case, words only, every digit the same) and equal ones merged. A line's
+fingerprint has four to twelve blocks, by its length. Each block is the SimHash of the words that their
+own hashes deal to it, so a changed word touches two blocks at most and the others still agree. Lines
+that share a block, or two blocks if they are short, are compared by edit similarity, and lines linked that way form a group. Its
+first occurrence, by document id and line number, stays, and the other lines go from their documents.
+
+Lines of fewer than five words count as like only if their normalised forms are equal; those shorter
+than 16 bytes as well stay as they are, for they carry structure and repeat by nature. So do NULL and
+empty texts. Rows with equal id and text are one document. Only ``text`` changes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -27,11 +27,14 @@ from conversio.llm import arrays
 from conversio.llm.groups import block_pairs, connected_groups, row_key
 from conversio.session import checkpoint_folder
 
-MIN_WORDS = 5
+#: Lines with fewer words are compared by their normalised form only, and not at all if they have fewer bytes too.
+MIN_WORDS, MIN_BYTES = 5, 16
 SIMILARITY = 0.8
-MAX_BITS = 3
-#: First bit and width of each block of a fingerprint.
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
+#: Blocks of a fingerprint: few below MIDDLE_WORDS words, many from LONG_WORDS on.
+FEW_BLOCKS, MIDDLE_BLOCKS, MANY_BLOCKS = 4, 6, 12
+MIDDLE_WORDS, LONG_WORDS = 13, 60
+#: Words that have fewer bytes together say too little about a line.
+BLOCK_BYTES = 6
 BLOCK_LINES = 2000
 
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -44,8 +47,38 @@ def normal_line(line: str) -> str:
     return " ".join(bytes(_PLAIN[np.frombuffer(line.lower().encode(), dtype=np.uint8)]).decode().split())
 
 
+def block_prints(hashes: np.ndarray, size: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The keys under which each line meets others, 0 where there is none.
+
+    ``hashes`` and ``size`` (in bytes) belong to the words, ``count`` tells how many each line has.
+    """
+    prints, width = np.zeros((2, len(count), MANY_BLOCKS), dtype=np.uint64)
+    if not len(hashes):
+        return prints
+    blocks = np.select([count < MIDDLE_WORDS, count < LONG_WORDS], [FEW_BLOCKS, MIDDLE_BLOCKS], MANY_BLOCKS).astype(np.uint64)
+    line = np.repeat(np.arange(len(count)), count)
+    cell = line.astype(np.uint64) * np.uint64(MANY_BLOCKS) + (hashes >> np.uint64(40)) % blocks[line]
+    order = np.argsort(cell << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF))
+    # A word counts once in a block, or frequent ones would outvote all others.
+    cell, own = cell[order], hashes[order]
+    new = np.append(True, (cell[1:] != cell[:-1]) | (own[1:] != own[:-1]))
+    cell, own, size = cell[new].astype(np.int64), own[new], size[order][new]
+    first = np.flatnonzero(np.diff(cell, prepend=-1))
+    used = cell[first]
+    bits = np.unpackbits(own.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    ones = np.add.reduceat(bits, first, axis=0, dtype=np.int16 if len(own) < 1 << 14 else np.int32)
+    majority = np.packbits(2 * ones > np.diff(np.append(first, len(own)))[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
+    prints.ravel()[used] = arrays.mix(majority + (used % MANY_BLOCKS).astype(np.uint64) + np.uint64(MANY_BLOCKS) * blocks[used // MANY_BLOCKS])
+    width.ravel()[used] = np.add.reduceat(size, first)
+    short, (a, b) = np.flatnonzero(count < MIDDLE_WORDS), np.triu_indices(FEW_BLOCKS, 1)
+    one, other = prints[short][:, a], prints[short][:, b]
+    prints[short, : len(a)] = arrays.mix(one * np.uint64(3) + other + np.arange(len(a), dtype=np.uint64))
+    width[short, : len(a)] = width[short][:, a] + width[short][:, b]
+    return np.where(width >= BLOCK_BYTES, prints, np.uint64(0))
+
+
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Line numbers, hashes and SimHashes of the lines of each text that have enough words."""
+    """Line numbers, hashes and fingerprints of the lines of each text that are compared."""
     for batch in batches:
         for first, data, bounds in arrays.pieces(pc.utf8_lower(batch.column("text"))):
             data = _PLAIN[data]
@@ -53,61 +86,24 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             from_word = np.searchsorted(words.start, lines.start)
             count = np.searchsorted(words.start, lines.end) - from_word
             number = np.arange(len(count)) - np.repeat(np.cumsum(lines.per_row) - lines.per_row, lines.per_row)
-            long = np.flatnonzero(count >= MIN_WORDS)
-            from_word, count, row, number = from_word[long], count[long], lines.row[long], number[long]
+            size = words.end - words.start
+            total = np.concatenate([[0], np.cumsum(size)])
             hashes = arrays.SegmentHasher(data)(words.start, words.end)
+            prints = block_prints(hashes, size, count)
+            prints[count < MIN_WORDS] = 0
+            used = np.flatnonzero((count >= MIN_WORDS) | (total[from_word + count] - total[from_word] >= MIN_BYTES))
+            from_word, count, row, number, prints = from_word[used], count[used], lines.row[used], number[used], prints[used]
             whole = arrays.sequence_hashes(hashes, from_word, from_word + count)
-            prints = np.zeros(0, dtype=np.int64)
-            if len(long):
-                used = np.concatenate([hashes, np.zeros(1, np.uint64)])
-                bits = np.unpackbits(used.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-                edges = np.column_stack([from_word, from_word + count]).ravel()
-                ones = np.add.reduceat(bits, edges, axis=0, dtype=np.int32)[::2]
-                prints = np.packbits(2 * ones > count[:, None], axis=1, bitorder="little").view(np.int64).ravel()
             n = len(bounds) - 1
             ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=n))]).astype(np.int32)
-            lists = [number.astype(np.int32), whole.view(np.int64), prints]
+            blocks = pa.FixedSizeListArray.from_arrays(pa.array(prints.view(np.int64).ravel()), MANY_BLOCKS).cast(pa.list_(pa.int64()))
+            lists = [pa.array(number.astype(np.int32)), pa.array(whole.view(np.int64)), blocks]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).slice(first, n) for c in ("doc_id", "row_key")), *(pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in lists)],
-                ["doc_id", "row_key", "number", "line", "print"],
+                [*(batch.column(c).slice(first, n) for c in ("doc_id", "row_key")), *(pa.ListArray.from_arrays(pa.array(ends), x) for x in lists)],
+                ["doc_id", "row_key", "number", "line", "prints"],
             )
 
 
-def _near_prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links between fingerprints that share a bucket and differ in few bits; buckets come in order."""
-    held = pd.DataFrame({"bucket": [], "print": []}, dtype=np.int64)
-    for batch in batches:
-        rows = pd.concat([held, batch], ignore_index=True)
-        last = int(np.searchsorted(rows["bucket"].to_numpy(), rows["bucket"].iat[-1]))
-        held = rows[last:]
-        yield _link_buckets(rows[:last])
-    yield _link_buckets(held)
-
-
-def _link_buckets(rows: pd.DataFrame) -> pd.DataFrame:
-    """At most one link for each fingerprint and step, enough to connect all that are near."""
-    bucket, prints = rows["bucket"].to_numpy(), rows["print"].to_numpy().view(np.uint64)
-    begin = np.flatnonzero(np.diff(bucket, prepend=bucket[:1] - 1))
-    size = np.diff(np.append(begin, len(bucket)))
-    pair = begin[size == 2]
-    pair = pair[np.bitwise_count(prints[pair] ^ prints[pair + 1]) <= MAX_BITS]
-    a, b = [prints[pair]], [prints[pair + 1]]
-    for at, n in zip(begin[size > 2].tolist(), size[size > 2].tolist(), strict=True):
-        own = prints[at : at + n]
-        free = np.ones(n, dtype=bool)
-        while free.any():
-            reached = [int(np.argmax(free))]
-            free[reached[0]] = False
-            while reached:
-                k = reached.pop()
-                near = np.flatnonzero(free & (np.bitwise_count(own ^ own[k]) <= MAX_BITS))
-                free[near] = False
-                reached += near.tolist()
-                a.append(np.repeat(own[k], len(near)))
-                b.append(own[near])
-    return pd.DataFrame({"a": np.concatenate(a).view(np.int64), "b": np.concatenate(b).view(np.int64)})
-
-
 def edit_distance(a: str, b: str) -> int:
     """Levenshtein distance, a column of the table at a time as bits of one integer."""
     if not a or not b:
@@ -134,33 +130,33 @@ def alike(a: str, b: str, similarity: float = SIMILARITY) -> bool:
 
 
 def _verify_group(rows: pd.DataFrame) -> list[tuple[int, int]]:
-    """Links between lines of one group that are alike; lines that are already connected are not compared again."""
-    rows = rows.sort_values("line")
+    """Links between lines that share a block and are alike.
+
+    Lines that are connected already are not compared again, nor are those that share an earlier block.
+    """
     line, text, own = rows["line"].tolist(), rows["text"].tolist(), rows["own"].to_numpy()
-    prints = rows["print"].to_numpy().view(np.uint64)
+    size = np.array([len(t) for t in text])
+    prints = np.stack(rows["prints"].to_numpy())
+    earlier = prints[:, : int(np.argmax(prints[0] == rows["print"].iat[0]))]
     across = rows["low"].iat[0] != rows["high"].iat[0]
-    root = list(range(len(line)))
-
-    def find(k: int) -> int:
-        while root[k] != k:
-            root[k] = k = root[root[k]]
-        return k
-
+    root = np.arange(len(line))
     links = []
     for k in range(1, len(line)):
-        near = np.bitwise_count(prints[:k] ^ prints[k]) <= MAX_BITS
+        near = np.minimum(size[:k], size[k]) >= SIMILARITY * np.maximum(size[:k], size[k])
+        near &= ~((earlier[:k] == earlier[k]) & (earlier[k] != 0)).any(axis=1)
         if across:
             near &= own[:k] != own[k]
         for j in np.flatnonzero(near).tolist():
-            if find(j) != find(k) and alike(text[j], text[k]):
-                root[max(find(j), find(k))] = min(find(j), find(k))
+            if root[j] != root[k] and alike(text[j], text[k]):
+                root[root == root[k]] = root[j]
                 links.append((line[j], line[k]))
     return links
 
 
 def _verify_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links of whole groups; the rows come in order of their groups."""
     held: list[pd.DataFrame] = []
-    keys = ["root", "low", "high"]
+    keys = ["print", "low", "high"]
     for batch in batches:
         rows = pd.concat([*held, batch], ignore_index=True)
         own = rows[keys].to_numpy()
@@ -172,54 +168,44 @@ def _verify_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _links(rows: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
-    found = [link for _, group in rows.groupby(keys, sort=False) if len(group) > 1 for link in _verify_group(group)]
+    own = rows[keys].to_numpy()
+    cuts = [0, *(np.flatnonzero((own[1:] != own[:-1]).any(axis=1)) + 1).tolist(), len(rows)]
+    found = [link for a, z in zip(cuts, cuts[1:]) if z - a > 1 for link in _verify_group(rows[a:z])]
     return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
 
 def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [
-            (w["line"], w["print"], normal_line(split[w["number"]]))
+            (w["line"], normal_line(split[w["number"]]))
             for text, wanted in zip(batch.column("text"), batch.column("wanted"), strict=True)
             for split in [text.as_py().split("\n")]
             for w in wanted.as_py()
         ]
-        line, prints, text = zip(*found, strict=True) if found else ((), (), ())
-        yield pa.RecordBatch.from_arrays([pa.array(line, pa.int64()), pa.array(prints, pa.int64()), pa.array(text, pa.string())], ["line", "print", "text"])
+        line, text = zip(*found, strict=True) if found else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(line, pa.int64()), pa.array(text, pa.string())], ["line", "text"])
 
 
 def like_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     """Groups of distinct lines that are alike: each ``node`` with its ``root``."""
-    prints = distinct.select("print").distinct()
-    buckets = []
-    for k, pair in enumerate(combinations(BLOCKS, 2)):
-        (a, wide), (b, other) = pair
-        parts = F.shiftrightunsigned("print", a).bitwiseAND(F.lit((1 << wide) - 1)), F.shiftrightunsigned("print", b).bitwiseAND(F.lit((1 << other) - 1))
-        buckets.append(F.shiftleft(parts[0], 13) + parts[1] + F.lit(k << 26))
-    met = (
-        prints.select("print", F.explode(F.array(*buckets)).alias("bucket"))
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .select("bucket", "print")
-        .mapInPandas(_near_prints, "a long, b long")
-    )
-    group = connected_groups(met)
-    candidates = distinct.join(group.select(F.col("node").alias("print"), "root"), "print", "left").withColumn("root", F.coalesce("root", "print"))
-    sizes = candidates.groupBy("root").agg(F.count("*").alias("n")).filter("n > 1").select("root", F.ceil(F.col("n") / BLOCK_LINES).alias("parts")).checkpoint()
-    candidates = candidates.join(sizes, "root").checkpoint()
-    wanted = candidates.groupBy("first.row_key").agg(F.collect_list(F.struct("line", "print", "first.number")).alias("wanted"))
+    blocks = distinct.select("line", F.explode("prints").alias("print")).filter("print != 0")
+    shared = blocks.groupBy("print").agg(F.count("*").alias("n")).filter("n > 1").select("print", F.ceil(F.col("n") / BLOCK_LINES).alias("parts"))
+    met = blocks.join(shared, "print").groupBy("line").agg(F.collect_list(F.struct("print", "parts")).alias("met"))
+    candidates = distinct.join(met, "line").select("line", "first", "prints", "met").checkpoint()
+    wanted = candidates.groupBy("first.row_key").agg(F.collect_list(F.struct("line", "first.number")).alias("wanted"))
     texts = (
         documents.select("text", row_key().alias("row_key"))
         .join(wanted, "row_key")
         .dropDuplicates(["row_key"])
         .select("text", "wanted")
-        .mapInArrow(_line_texts, "line long, print long, text string")
+        .mapInArrow(_line_texts, "line long, text string")
     )
     links = (
-        texts.join(candidates.select("line", "root", "parts"), "line")
-        .select("root", "line", "print", "text", F.inline(block_pairs(F.col("parts"), F.col("line"))))
-        .repartition("root", "low", "high")
-        .sortWithinPartitions("root", "low", "high")
+        texts.join(candidates.select("line", "prints", "met"), "line")
+        .select("line", "text", "prints", F.inline("met"))
+        .select("line", "text", "prints", "print", F.inline(block_pairs(F.col("parts"), F.col("line"))))
+        .repartition("print", "low", "high")
+        .sortWithinPartitions("print", "low", "high")
         .mapInPandas(_verify_groups, "a long, b long")
     )
     return connected_groups(links)
@@ -229,10 +215,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """For each document (by ``row_key``) the numbers of the lines that go."""
     checkpoint_folder(documents.sparkSession)
     keyed = documents.select("doc_id", "text", row_key().alias("row_key"))
-    found = keyed.mapInArrow(_fingerprints, "doc_id long, row_key binary, number array<int>, line array<long>, print array<long>").checkpoint()
-    lines = found.select("row_key", F.col("doc_id").isNull().alias("no_id"), "doc_id", F.inline(F.arrays_zip("number", "line", "print")))
+    found = keyed.mapInArrow(_fingerprints, "doc_id long, row_key binary, number array<int>, line array<long>, prints array<array<long>>").checkpoint()
+    lines = found.select("row_key", F.col("doc_id").isNull().alias("no_id"), "doc_id", F.inline(F.arrays_zip("number", "line", "prints")))
     place = F.struct("no_id", "doc_id", "row_key", "number")
-    distinct = lines.groupBy("line").agg(F.count("*").alias("n"), F.min(place).alias("first"), F.first("print").alias("print")).checkpoint()
+    distinct = lines.groupBy("line").agg(F.count("*").alias("n"), F.min(place).alias("first"), F.first("prints").alias("prints")).checkpoint()
     group = like_lines(documents, distinct)
     grouped = distinct.join(group.select(F.col("node").alias("line"), "root"), "line", "left").withColumn("root", F.coalesce("root", "line")).checkpoint()
     kept = grouped.groupBy("root").agg(F.sum("n").alias("n"), F.min("first").alias("first")).filter("n > 1").select("root", "first").checkpoint()

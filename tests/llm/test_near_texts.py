@@ -93,6 +93,29 @@ def test_lines_keep_one_occurrence_of_each_group(spark):
     assert found[3].text == "short one" and found[None].text is None and found[4].text == ""
 
 
+def test_nearly_all_lines_with_a_changed_word_or_typo_are_found(spark):
+    draw = random.Random(11)
+    words = ["".join(draw.choices("abcdefghijklmnop", k=draw.randrange(2, 10))) for _ in range(5000)]
+    texts = []
+    for k in range(600):
+        own = draw.choices(words, k=draw.choice([8, 12, 20, 50, 120]))
+        texts.append(" ".join(own))
+        at = draw.randrange(len(own))
+        own[at] = draw.choice(words) if k % 2 else own[at][:-1] + "z"
+        texts.append(" ".join(own))
+    like = {k for k in range(600) if lines.alike(texts[2 * k], texts[2 * k + 1])}
+    found = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).filter("text = ''").collect()
+    assert all(r.doc_id % 2 and r.doc_id // 2 in like for r in found)
+    assert len(like) > 550 and len(found) >= 0.9 * len(like)
+
+
+def test_short_lines_are_compared_by_their_form(spark):
+    chinese = "所有用户都必须先阅读并同意这些条款"
+    rows = [(1, f"Share this article\n{chinese}\nMenu"), (2, f"{chinese}\nMenu\nshare this ARTICLE!\nShare that article")]
+    found = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "Menu\nShare that article"}
+
+
 def test_stages_drop_documents_that_they_empty(spark):
     line = "a line with quite enough words to be compared with others"
     rows = [(1, line), (2, line), (3, f"{line}\n"), (4, f"{line}\nkept"), (5, ""), (6, None)]
