@@ -15,20 +15,21 @@ A NULL or empty text is a lone separator. Repeated rows and ids are packed as ro
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
 import zlib
-from array import array
 from collections import deque
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from conversio.llm.bpe import text_batches
+from conversio.llm.bpe import byte_symbols, text_batches
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 1
@@ -38,33 +39,46 @@ INNER_PENALTY = 32
 #: Sentences longer than this may be cut inside, at every so many tokens.
 INNER_STEP = 32
 BLOCK_TOKENS = 1 << 18
-KNOWN_CHUNKS = 800_000
+
+#: Closes a word on its way to the encoder.
+WORD_END = "\x01"
+#: Lower-case letters and caseless ones: Latin, kana and Chinese.
+_LETTERS = "a-zªµºß-öø-\u017f\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fef"
+#: Characters that Unicode versions or normal forms may treat in more than one way, or that are no text.
+_UNUSUAL = re.compile(r"[^\t\n\r -~¡-\u017f\u2010-\u2027\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fef]")
+_NUMBERS = "0-9²³¹¼½¾"
+_WORD = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^\s{_LETTERS}{_NUMBERS}]+")
 
 
 class WordTokens:
-    """Ids of whole texts by a vocabulary that drops white space, from a bounded table of chunks."""
+    """Ids of whole texts by a vocabulary that lower-cases, drops white space and marks the ends of words.
+
+    Texts of ordinary characters are cut into words here, each closed by a marker byte that stands for
+    the vocabulary's end-of-word suffix, and encoded as bytes. The tokenizers library takes all others.
+    """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        model = json.loads(tokenizer_json)["model"]
+        suffix, symbols = model["end_of_word_suffix"], byte_symbols()
+        special = {t.content for t in self._tokenizer.get_added_tokens_decoder().values()}
+        ranks = {}
+        for token, i in model["vocab"].items():
+            if token not in special:
+                ranks[bytes(symbols[c] for c in token.removesuffix(suffix)) + WORD_END.encode() * token.endswith(suffix)] = i
+        self._words = tiktoken.Encoding("words", pat_str=f"[^{WORD_END}]+{WORD_END}", mergeable_ranks=ranks, special_tokens={})
+        self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         vocab = self._tokenizer.get_vocab(with_added_tokens=True)
         self.ends_sentence = np.zeros(max([SEPARATOR, *vocab.values()]) + 1, dtype=bool)
         self.ends_sentence[[i for token, i in vocab.items() if re.fullmatch(r"[.!?]+(</w>)?", token)]] = True
-        self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        chunks = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self._known
-        new = set().union(*chunks).difference(known)
-        if len(known) + len(new) > KNOWN_CHUNKS:
-            known.clear()
-            new = set().union(*chunks)
-        new = list(new)
-        for chunk, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            known[chunk] = array("I", found.ids).tobytes()
-        return [b"".join(map(known.__getitem__, c)) for c in chunks]
+    def encode(self, text: str) -> np.ndarray:
+        if _UNUSUAL.search(text) or self._special.search(text):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return self._words.encode_to_numpy(WORD_END.join([*_WORD.findall(text.lower()), ""]), disallowed_special=())
 
 
 @functools.lru_cache(maxsize=2)
@@ -195,8 +209,8 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, window: int = SEQU
         for batch in batches:
             doc = batch.column("doc_id").to_pylist()
             for first, texts in text_batches(batch.column("text")):
-                for k, ids in enumerate(tokens.encode(texts)):
-                    stream.add(doc[first + k], np.append(np.frombuffer(ids, dtype="<u4"), np.uint32(SEPARATOR)))
+                for k, text in enumerate(texts):
+                    stream.add(doc[first + k], np.append(tokens.encode(text), np.uint32(SEPARATOR)))
                 if stream.held >= BLOCK_TOKENS:
                     yield from rows(last=False)
         yield from rows(last=True)

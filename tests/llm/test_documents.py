@@ -48,6 +48,15 @@ def test_pieces_cover_every_document_once(documents):
         assert window.offset.tolist() == (window.length.cumsum() - window.length).tolist() and window.length.sum() <= 256
 
 
+def test_word_tokens_equal_the_library():
+    text = jobs.tokenizer_text("word_bpe_49k.json")
+    library, tokens = Tokenizer.from_str(text), packing.word_tokens(text)
+    characters = [c for c in map(chr, range(0x10000)) if not 0xD800 <= ord(c) < 0xE000]
+    joined = [" ".join(f"a{c}B {c}{c}1" for c in characters if bool(packing._UNUSUAL.search(c)) is odd) for odd in (False, True)]
+    for t in [*filter(None, TEXTS), *joined, "It's 'RE 'tis we'll--go... \x01 a\x01b", "<|startoftext|>", "x" * 40_000]:
+        assert tokens.encode(t).tolist() == library.encode(t, add_special_tokens=False).ids
+
+
 def test_cuts_are_the_cheapest():
     at, penalty, window = [0, 3, 5, 9, 12, 14, 19, 22], [0, 4, 0, 2, 9, 1, 3, 0], 10
     best = {0: 0}
