@@ -129,21 +129,15 @@ def alike(a: str, b: str, similarity: float = SIMILARITY) -> bool:
     return abs(len(a) - len(b)) <= (1 - similarity) * most and edit_distance(a, b) <= (1 - similarity) * most
 
 
-def _verify_group(rows: pd.DataFrame) -> list[tuple[int, int]]:
-    """Links between lines that share a block and are alike.
-
-    Lines that are connected already are not compared again, nor are those that share an earlier block.
-    """
-    line, text, own = rows["line"].tolist(), rows["text"].tolist(), rows["own"].to_numpy()
+def _verify_group(line: list[int], text: list[str], own: np.ndarray, across: bool) -> list[tuple[int, int]]:
+    """Links between lines that met and are alike; lines that are connected already are not compared again."""
+    if len(line) == 2:
+        return [(line[0], line[1])] if (not across or own[0] != own[1]) and alike(*text) else []
     size = np.array([len(t) for t in text])
-    prints = np.stack(rows["prints"].to_numpy())
-    earlier = prints[:, : int(np.argmax(prints[0] == rows["print"].iat[0]))]
-    across = rows["low"].iat[0] != rows["high"].iat[0]
     root = np.arange(len(line))
     links = []
     for k in range(1, len(line)):
         near = np.minimum(size[:k], size[k]) >= SIMILARITY * np.maximum(size[:k], size[k])
-        near &= ~((earlier[:k] == earlier[k]) & (earlier[k] != 0)).any(axis=1)
         if across:
             near &= own[:k] != own[k]
         for j in np.flatnonzero(near).tolist():
@@ -168,9 +162,10 @@ def _verify_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _links(rows: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
-    own = rows[keys].to_numpy()
-    cuts = [0, *(np.flatnonzero((own[1:] != own[:-1]).any(axis=1)) + 1).tolist(), len(rows)]
-    found = [link for a, z in zip(cuts, cuts[1:]) if z - a > 1 for link in _verify_group(rows[a:z])]
+    group, own = rows[keys].to_numpy(), rows["own"].to_numpy()
+    line, text, across = rows["line"].tolist(), rows["text"].tolist(), (rows["low"] != rows["high"]).tolist()
+    cuts = [0, *(np.flatnonzero((group[1:] != group[:-1]).any(axis=1)) + 1).tolist(), len(rows)]
+    found = [link for a, z in zip(cuts, cuts[1:]) if z - a > 1 for link in _verify_group(line[a:z], text[a:z], own[a:z], across[a])]
     return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
 
@@ -189,9 +184,12 @@ def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def like_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     """Groups of distinct lines that are alike: each ``node`` with its ``root``."""
     blocks = distinct.select("line", F.explode("prints").alias("print")).filter("print != 0")
-    shared = blocks.groupBy("print").agg(F.count("*").alias("n")).filter("n > 1").select("print", F.ceil(F.col("n") / BLOCK_LINES).alias("parts"))
+    # Like lines share most of their blocks; of blocks with the same lines, one is enough.
+    members = F.count("*").alias("n"), F.min("line").alias("least"), F.bit_xor("line").alias("all")
+    shared = blocks.groupBy("print").agg(*members).filter("n > 1").groupBy("n", "least", "all").agg(F.min("print").alias("print"))
+    shared = shared.select("print", F.ceil(F.col("n") / BLOCK_LINES).alias("parts"))
     met = blocks.join(shared, "print").groupBy("line").agg(F.collect_list(F.struct("print", "parts")).alias("met"))
-    candidates = distinct.join(met, "line").select("line", "first", "prints", "met").checkpoint()
+    candidates = distinct.join(met, "line").select("line", "first", "met").checkpoint()
     wanted = candidates.groupBy("first.row_key").agg(F.collect_list(F.struct("line", "first.number")).alias("wanted"))
     texts = (
         documents.select("text", row_key().alias("row_key"))
@@ -201,9 +199,9 @@ def like_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:
         .mapInArrow(_line_texts, "line long, text string")
     )
     links = (
-        texts.join(candidates.select("line", "prints", "met"), "line")
-        .select("line", "text", "prints", F.inline("met"))
-        .select("line", "text", "prints", "print", F.inline(block_pairs(F.col("parts"), F.col("line"))))
+        texts.join(candidates.select("line", "met"), "line")
+        .select("line", "text", F.inline("met"))
+        .select("line", "text", "print", F.inline(block_pairs(F.col("parts"), F.col("line"))))
         .repartition("print", "low", "high")
         .sortWithinPartitions("print", "low", "high")
         .mapInPandas(_verify_groups, "a long, b long")
