@@ -139,6 +139,25 @@ def test_edit_distance_is_the_levenshtein_distance():
         assert lines.edit_distance(a, b) == row[-1]
 
 
+def test_lines_with_changed_words_are_seen_without_their_distance(monkeypatch):
+    text = " ".join(f"word{k}" for k in range(200))
+    monkeypatch.delattr(lines, "edit_distance")
+    assert lines.alike(text, text.replace("word7 ", "other ").replace("word150", "another"))
+    assert lines.alike(text, text.replace("word9 ", ""))
+
+
+def test_groups_of_lines_are_linked_as_by_their_distances():
+    draw = random.Random(3)
+    for _ in range(40):
+        base = ["".join(draw.choices("abcd ", k=40)) for _ in range(3)]
+        texts = ["".join(draw.choice("abcd ") if draw.random() < 0.15 else c for c in draw.choice(base)) for _ in range(14)]
+        near = np.array([[lines.edit_distance(a, b) <= (1 - lines.SIMILARITY) * max(len(a), len(b)) for b in texts] for a in texts])
+        found = np.eye(len(texts), dtype=bool)
+        for a, b in lines._verify_group(list(range(len(texts))), texts, np.zeros(len(texts)), False):
+            found[a, b] = found[b, a] = True
+        assert (spread_labels(found) == spread_labels(near)).all()
+
+
 def test_vectors_link_only_within_a_label(spark):
     draw = np.random.default_rng(2)
     base = draw.normal(size=(40, 8))
