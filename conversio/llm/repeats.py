@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from conversio.llm import arrays
-from conversio.llm.groups import block_pairs, content_key, row_key
-from conversio.session import checkpoint_folder
+from conversio.llm.groups import block_pairs, content_key, written
 
 REPEAT_BYTES = 200
 ANCHOR_BYTES = 16
@@ -74,10 +73,10 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             around = hasher(left, right) ^ arrays.mix((at - left).astype(np.uint64))
             n = len(bounds) - 1
             ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=n))]).astype(np.int32)
-            lists = [hasher(at, at + ANCHOR_BYTES).view(np.int64), around.view(np.int64), at - bounds[row]]
+            lists = [hasher(at, at + ANCHOR_BYTES).view(np.int64), around.view(np.int64), (at - bounds[row]).astype(np.int32)]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).slice(first, n) for c in ("doc_id", "key")), *(pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in lists)],
-                ["doc_id", "key", "anchor", "around", "at"],
+                [batch.column("key").slice(first, n), *(pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in lists)],
+                ["key", "anchor", "around", "at"],
             )
 
 
@@ -160,27 +159,21 @@ def _merge_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
 
 def repeated_ranges(documents: DataFrame) -> DataFrame:
     """The byte ranges of each text (by its ``key``) that repeated strings cover; ranges may overlap."""
-    checkpoint_folder(documents.sparkSession)
-    keyed = documents.select("doc_id", "text", content_key().alias("key"))
-    found = keyed.mapInArrow(_find_anchors, "doc_id long, key binary, anchor array<long>, around array<long>, at array<long>").checkpoint()
-    twice = found.select(F.explode("anchor").alias("anchor")).groupBy("anchor").count().filter("count > 1").select("anchor").checkpoint()
-    places = (
-        found.select("doc_id", "key", F.inline(F.arrays_zip("anchor", "around", "at")))
-        .join(twice, "anchor")
-        .checkpoint()
-    )
-    kinds = places.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("key", F.col("doc_id").isNull(), "doc_id", "at")).alias("one")).checkpoint()
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1").checkpoint()
+    keyed = documents.select("text", content_key().alias("key"))
+    found = written(keyed.mapInArrow(_find_anchors, "key binary, anchor array<long>, around array<long>, at array<int>"))
+    twice = found.select(F.explode("anchor").alias("anchor")).groupBy("anchor").count().filter("count > 1").select("anchor")
+    places = written(found.select("key", F.inline(F.arrays_zip("anchor", "around", "at"))).join(twice, "anchor"))
+    kinds = written(places.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("key", "at")).alias("one")))
+    mixed = written(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1"))
     wanted = (
         kinds.join(mixed, "anchor")
-        .select(row_key("one.doc_id", F.col("one.key")).alias("row_key"), F.struct("anchor", "around", "one.at").alias("place"))
-        .groupBy("row_key")
+        .select("one.key", F.struct("anchor", "around", "one.at").alias("place"))
+        .groupBy("key")
         .agg(F.collect_list("place").alias("wanted"))
     )
     cut = (
-        keyed.withColumn("row_key", row_key(key=F.col("key")))
-        .join(wanted, "row_key")
-        .dropDuplicates(["row_key"])
+        keyed.dropDuplicates(["key"])
+        .join(wanted, "key")
         .select("text", "wanted")
         .mapInArrow(_cut_surroundings, "anchor long, around long, first int, bytes binary")
     )
@@ -194,13 +187,12 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
         .mapInPandas(_merge_surroundings, "anchor long, around long, low int, high int")
     )
     copied = kinds.filter("n > 1").select("anchor", "around", F.lit(-BEFORE).alias("low"), F.lit(REPEAT_BYTES).alias("high"))
-    covered = merged.union(copied).groupBy("anchor", "around").agg(F.min("low").alias("low"), F.max("high").alias("high")).checkpoint()
-    return (
+    covered = written(merged.union(copied).groupBy("anchor", "around").agg(F.min("low").alias("low"), F.max("high").alias("high")))
+    return written(
         places.dropDuplicates(["key", "at"])
         .join(covered, ["anchor", "around"])
         .groupBy("key")
         .agg(F.collect_list(F.struct((F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high"))).alias("ranges"))
-        .checkpoint()
     )
 
 
