@@ -156,23 +156,26 @@ def isotonic_apply(
         F.max("_knot").alias("_bm"), F.min("_knot").alias("_bn")
     )
     used = both.select(*group_by, "_bk").distinct()
-    order = Window.partitionBy(*group_by).orderBy("_bk")
+    # Later rows are looked up backwards: a frame that runs to the end is summed up anew for every row.
+    before = Window.unboundedPreceding
+    order, back = (Window.partitionBy(*group_by).orderBy(o).rowsBetween(before, -1) for o in (F.asc("_bk"), F.desc("_bk")))
     neighbours = join_on_keys(used, ends, [*group_by, "_bk"], "left").select(
         *group_by,
         "_bk",
-        F.last("_bm", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev"),
-        F.first("_bn", ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing)).alias("_next"),
+        F.last("_bm", ignorenulls=True).over(order).alias("_prev"),
+        F.last("_bn", ignorenulls=True).over(back).alias("_next"),
     )
 
     # Inside a bucket, knots sort before equal query values so an exact hit is its own knot.
-    within = Window.partitionBy(*group_by, "_bk").orderBy(F.col("_v"), F.col("_is_q"))
+    within = Window.partitionBy(*group_by, "_bk").orderBy("_v", "_is_q").rowsBetween(before, Window.currentRow)
+    back = Window.partitionBy(*group_by, "_bk").orderBy(F.desc("_v"), F.desc("_is_q")).rowsBetween(before, Window.currentRow)
     located = both.select(
         *group_by,
         "_v",
         "_bk",
         "_is_q",
-        F.last("_knot", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_l"),
-        F.first("_knot", ignorenulls=True).over(within.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("_r"),
+        F.last("_knot", ignorenulls=True).over(within).alias("_l"),
+        F.last("_knot", ignorenulls=True).over(back).alias("_r"),
     ).filter(F.col("_is_q") == 1)
     located = join_on_keys(located, neighbours, [*group_by, "_bk"], "left")
     left = F.coalesce(F.col("_l"), F.col("_prev"))

@@ -1,6 +1,8 @@
 import random
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from conversio.operators.calibration import isotonic_apply, isotonic_fit
 
@@ -58,3 +60,13 @@ def test_long_groups_are_cut_without_changing_the_fit(spark, rates):
     assert want == pytest.approx(_max_min(pts))
     got = isotonic_fit(df, ["model"], rows=4).collect()
     assert len(got) == 180 and all(r.fitted == pytest.approx(want[r.p_raw], abs=1e-12) for r in got)
+
+
+def test_many_scores_in_one_bucket_are_looked_up_in_one_pass(spark):
+    n = 150_000
+    scores = spark.range(n).select(F.lit("m").alias("model"), (F.col("id") / n).alias("p_intent"))
+    knots = spark.createDataFrame([("m", 0.0, 0.0), ("m", 1.0, 1.0)], "model string, p_raw double, fitted double")
+    begun = time.monotonic()
+    wrong = isotonic_apply(scores, knots, ["model"], buckets=1).filter("abs(p_calibrated - p_intent) > 1e-9 OR p_calibrated IS NULL")
+    assert wrong.count() == 0
+    assert time.monotonic() - begun < 20
