@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from conversio.operators.metrics import join_on_keys
+
 
 def stream_source_folder(folder: str, name: str) -> str:
     """The path a file stream watches for a table stored as ``<name>.parquet``.
@@ -52,3 +54,22 @@ def run_folder(spark: SparkSession, base: str, inputs: DataFrame) -> str:
         run = 0
     inputs.coalesce(1).write.mode("append").parquet(os.path.join(read, f"run={run}"))
     return os.path.join(base, f"run-{run}")
+
+
+def earlier_rows(spark: SparkSession, table: str, epoch: int, schema: str) -> DataFrame:
+    """What the micro-batches before ``epoch`` have written to their folders of a table."""
+    try:
+        return spark.read.schema(f"{schema}, epoch long").parquet(table).filter(F.col("epoch") < epoch).drop("epoch")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def newer_records(records: DataFrame, held: DataFrame, values: list[str]) -> DataFrame:
+    """Each session's latest record, if it is later than the one held, with the ``old`` one it replaces.
+
+    Both tables have ``session_id``, the time ``at`` and the values.
+    """
+    latest = F.max(F.struct("at", *values))
+    new, old = (rows.groupBy("session_id").agg(latest.alias(name)) for rows, name in ((records, "new"), (held, "old")))
+    later = F.col("old").isNull() | (F.col("new.at") > F.col("old.at")) | (F.col("old.at").isNull() & F.col("new.at").isNotNull())
+    return join_on_keys(new, old, ["session_id"], "left").filter(later).select("session_id", "new.*", "old")

@@ -1,12 +1,11 @@
 """A network that stays current while labelled sessions arrive and are corrected.
 
-A network's tables follow from the number of sessions with each combination of states. The state
-store holds the current record of every session; when a later delivery replaces it, the old
-combination loses a session and the new one gains it. Each micro-batch adds these changes to the
-last counts and fits the tables anew, which costs as much as there are combinations and not as
-there are sessions. Nothing is dropped for lateness.
+A network's tables follow from the number of sessions with each combination of states. Each
+micro-batch writes the records that are later than their session's earlier ones, together with those
+they replace: the old combination loses a session and the new one gains it. These changes are added to
+the last counts, and the tables are fitted anew on the counts. Nothing is dropped for lateness.
 
-Counts and tables are written to one folder for each micro-batch. A batch that runs again after a
+Records, counts and tables are written to one folder for each micro-batch. A batch that runs again after a
 stop starts from the same earlier counts and replaces its own folder, so no record is lost or
 counted twice.
 """
@@ -14,39 +13,19 @@ counted twice.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from conversio.operators.network import BayesNet, Dag
 from conversio.schema import FUNNEL_FEATURES, TARGET
 from conversio.sources.io import SESSION_SCHEMA
+from conversio.streaming.progress import earlier_rows, newer_records
 from conversio.streaming.scoring import session_states
 
-
-def replace_record(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a session's latest record; return the combination that it leaves and the one that it joins.
-
-    ``states`` is NULL for a record with an unusable label: it replaces others but doesn't count.
-    """
-    at, old = state.getOption or (None, None)
-    latest, new = at, old
-    for batch in batches:
-        times = batch["at"].to_numpy()
-        k = times.argmax()
-        if latest is None or times[k] > latest:
-            latest, states = int(times[k]), batch["states"].iat[k]
-            new = None if states is None else list(states)
-    if latest != at:
-        state.update((latest, new))
-        changes = [(states, n) for states, n in ((old, -1), (new, 1)) if states is not None]
-        if changes:
-            yield pd.DataFrame(changes, columns=["states", "n"])
+RECORDS = "session_id long, at long, states array<string>"
 
 
 def latest_epoch(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
@@ -80,13 +59,16 @@ def start_refit(
         F.unix_micros("ingested_at").alias("at"),
         F.when(F.col(TARGET).isin("0", "1"), F.array(*variables)).alias("states"),
     )
-    changes = records.groupBy("session_id").applyInPandasWithState(
-        replace_record, "states array<string>, n long", "at long, states array<string>", "update", GroupStateTimeout.NoTimeout
-    )
 
     def refit(batch: DataFrame, epoch: int) -> None:
+        table = os.path.join(work, "records")
+        own = os.path.join(table, f"epoch={epoch}")
+        newer_records(batch, earlier_rows(spark, table, epoch, RECORDS), ["states"]).write.mode("overwrite").parquet(own)
+        # A record with an unusable label has no states: it replaces others but doesn't count.
+        moves = F.array(F.struct("states", F.lit(1).alias("n")), F.struct(F.col("old.states").alias("states"), F.lit(-1).alias("n")))
+        changes = spark.read.parquet(own).select(F.inline(moves)).filter("states IS NOT NULL")
         before = latest_epoch(spark, os.path.join(work, "counts"), before=epoch)
-        changed = batch if before is None else batch.unionByName(before)
+        changed = changes if before is None else changes.unionByName(before)
         counts = os.path.join(work, "counts", f"epoch={epoch}")
         # Combinations that have lost all their sessions stay with a count of 0.
         changed.groupBy("states").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(counts)
@@ -96,7 +78,7 @@ def start_refit(
         model.cpt_long(spark).write.mode("overwrite").parquet(os.path.join(work, "tables", f"epoch={epoch}"))
 
     return (
-        changes.writeStream.outputMode("update")
+        records.writeStream.outputMode("append")
         .option("checkpointLocation", os.path.join(work, "checkpoint"))
         .foreachBatch(refit)
         .trigger(availableNow=True)

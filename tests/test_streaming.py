@@ -19,7 +19,7 @@ from conversio.streaming.progress import run_folder, source_files
 def stored(scratch, small):
     """A folder of tables, and a function that adds rows to one of its tables as a new file."""
     for name in ("cpt_cells", "dag_edges"):
-        shutil.copy(os.path.join(small, f"{name}.parquet"), scratch)
+        shutil.copyfile(os.path.join(small, f"{name}.parquet"), os.path.join(scratch, f"{name}.parquet"))
 
     def add(name, rows, file):
         os.makedirs(os.path.join(scratch, f"{name}.parquet"), exist_ok=True)
