@@ -1,7 +1,7 @@
 """Daily quality of scores whose labels arrive before or after them, and may be corrected.
 
-Scores and labelled sessions are read as two streams and meet by session. The state store keeps a
-session's scores and its current label. A score counts once its session has a label; when a later
+Scores and labelled sessions are read as two streams and meet by session. Each micro-batch writes its
+new scores and the labels that are later than their session's earlier ones. A score counts once its session has a label; when a later
 delivery changes the label or its day, the session's scores are withdrawn from where they counted
 and added where they belong now. Nothing is dropped for lateness: the watermark only tells which
 days are likely to be complete.
@@ -13,42 +13,18 @@ a folder of its own; their sums give the metrics.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from conversio.functions import valid_probability
 from conversio.operators.metrics import join_on_keys, ranking_metrics
 from conversio.schema import TARGET
+from conversio.streaming.progress import earlier_rows, newer_records
 
-CHANGE_COLUMNS = ["model", "day", "p", "y", "n"]
-STATE = "at long, y int, day date, pred array<long>, model array<string>, p array<double>"
-
-
-def match_scores(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Bring a session's scores and its latest label together; return what starts and stops to count."""
-    at, y, day, *scores = state.getOption or (None, None, None, [], [], [])
-    held = dict(zip(scores[0], zip(scores[1], scores[2])))
-    counted = list(held.values()) if y is not None else []
-    before = (y, day)
-    for batch in batches:
-        for row_at, row_y, row_day, pred, model, p in batch[["at", "y", "day", "pred_id", "model", "p"]].itertuples(index=False, name=None):
-            if not pd.isna(pred):
-                held.setdefault(int(pred), (model, float(p)))
-            elif at is None or row_at > at:
-                at, y, day = int(row_at), None if pd.isna(row_y) else int(row_y), row_day
-    state.update((at, y, day, list(held), [m for m, _ in held.values()], [p for _, p in held.values()]))
-    now = list(held.values()) if y is not None else []
-    if before == (y, day):
-        changes = [(m, day, p, y, 1) for m, p in now[len(counted) :]]
-    else:
-        changes = [(m, before[1], p, before[0], -1) for m, p in counted] + [(m, day, p, y, 1) for m, p in now]
-    if changes:
-        yield pd.DataFrame(changes, columns=CHANGE_COLUMNS)
+SCORES = "session_id long, pred_id long, model string, p double"
+LABELS = "session_id long, at long, y int, day date"
 
 
 def start_quality(
@@ -70,16 +46,29 @@ def start_quality(
     )
     usable = scores.filter(valid_probability("p_intent"))
     arrivals = labels.unionByName(shaped(usable, pred_id=F.col("pred_id"), model=F.col("model"), p=F.col("p_intent")))
-    changes = arrivals.groupBy("session_id").applyInPandasWithState(
-        match_scores, "model string, day date, p double, y int, n long", STATE, "update", GroupStateTimeout.NoTimeout
-    )
 
     def add(batch: DataFrame, epoch: int) -> None:
-        changed = batch.groupBy("model", "day", "p", "y").agg(F.sum("n").alias("n")).filter("n != 0")
+        def keep(rows: DataFrame, name: str) -> DataFrame:
+            path = os.path.join(work, name, f"epoch={epoch}")
+            rows.write.mode("overwrite").parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        held_scores = earlier_rows(spark, os.path.join(work, "scores"), epoch, SCORES)
+        held_labels = earlier_rows(spark, os.path.join(work, "labels"), epoch, LABELS)
+        known = held_scores.select("session_id", "pred_id", F.lit(True).alias("known"))
+        arrived = batch.filter("pred_id IS NOT NULL").select("session_id", "pred_id", "model", "p").dropDuplicates(["session_id", "pred_id"])
+        scores = keep(join_on_keys(arrived, known, ["session_id", "pred_id"], "left").filter("known IS NULL").drop("known"), "scores")
+        labels = keep(newer_records(batch.filter("pred_id IS NULL"), held_labels, ["y", "day"]), "labels")
+        # Earlier scores move with their session's label; new ones are added where it is now.
+        moves = F.array(F.struct("day", "y", F.lit(1).alias("n")), F.struct("old.day", "old.y", F.lit(-1).alias("n")))
+        moved = join_on_keys(held_scores, labels, ["session_id"]).select("model", "p", F.inline(moves))
+        current = held_labels.unionByName(labels.drop("old")).groupBy("session_id").agg(F.max(F.struct("at", "y", "day")).alias("label"))
+        added = join_on_keys(scores, current, ["session_id"]).select("model", "p", "label.day", "label.y", F.lit(1).alias("n"))
+        changed = moved.unionByName(added).filter("y IS NOT NULL").groupBy("model", "day", "p", "y").agg(F.sum("n").alias("n")).filter("n != 0")
         changed.write.mode("overwrite").parquet(os.path.join(work, "changes", f"epoch={epoch}"))
 
     return (
-        changes.writeStream.outputMode("update")
+        arrivals.writeStream.outputMode("append")
         .option("checkpointLocation", os.path.join(work, "checkpoint"))
         .foreachBatch(add)
         .trigger(availableNow=True)
