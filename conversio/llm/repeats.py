@@ -81,7 +81,7 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each wanted anchor, with the columns that lie inside the text."""
+    """The bytes around each wanted anchor, with the columns that lie inside the text, and the anchor's number of surroundings."""
     for batch in batches:
         for text, wanted in zip(batch.column("text"), batch.column("wanted"), strict=True):
             data, found = text.as_py().encode(), wanted.as_py()
@@ -92,8 +92,9 @@ def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                     pa.array([w["around"] for *_, w in cut], pa.int64()),
                     pa.array([a - w["at"] + BEFORE for a, _, w in cut], pa.int32()),
                     pa.array([data[a:z] for a, z, _ in cut], pa.binary()),
+                    pa.array([w["kinds"] for *_, w in cut], pa.int64()),
                 ],
-                ["anchor", "around", "first", "bytes"],
+                ["anchor", "around", "first", "bytes", "kinds"],
             )
 
 
@@ -167,7 +168,7 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     mixed = written(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1"))
     wanted = (
         kinds.join(mixed, "anchor")
-        .select("one.key", F.struct("anchor", "around", "one.at").alias("place"))
+        .select("one.key", F.struct("anchor", "around", "one.at", "kinds").alias("place"))
         .groupBy("key")
         .agg(F.collect_list("place").alias("wanted"))
     )
@@ -175,12 +176,11 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
         keyed.dropDuplicates(["key"])
         .join(wanted, "key")
         .select("text", "wanted")
-        .mapInArrow(_cut_surroundings, "anchor long, around long, first int, bytes binary")
+        .mapInArrow(_cut_surroundings, "anchor long, around long, first int, bytes binary, kinds long")
     )
     parts = F.ceil(F.col("kinds") / MERGE_ROWS)
     merged = (
-        cut.join(mixed, "anchor")
-        .select("anchor", "around", "first", "bytes", F.inline(block_pairs(parts, F.col("around"))))
+        cut.select("anchor", "around", "first", "bytes", F.inline(block_pairs(parts, F.col("around"))))
         .select("anchor", F.col("low").alias("block"), F.col("high").alias("other"), "around", "first", "bytes")
         .repartition(*GROUP)
         .sortWithinPartitions(*GROUP)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -209,3 +210,10 @@ def test_lines_that_share_only_frequent_words_are_not_compared_by_distance(monke
     monkeypatch.setattr(lines, "alike_pairs", lambda *args: asked.append(len(args[2])) or compare(*args))
     assert lines._verify_group(list(range(301)), texts, np.zeros(301), False) == [(0, 300)]
     assert sum(asked) < 10
+
+
+def test_surroundings_know_how_many_share_their_anchor():
+    wanted = [[{"anchor": 5, "around": 6, "at": 190, "kinds": 3}, {"anchor": 7, "around": 8, "at": 0, "kinds": 2}]]
+    (cut,) = repeats._cut_surroundings(iter([pa.RecordBatch.from_pydict({"text": ["ab" * 200], "wanted": wanted})]))
+    assert cut.column("kinds").to_pylist() == [3, 2] and cut.column("first").to_pylist() == [0, 184]
+    assert [len(x) for x in cut.column("bytes").to_pylist()] == [384, 200]
