@@ -147,6 +147,36 @@ def test_lines_with_changed_words_are_seen_without_their_distance(monkeypatch):
     assert lines.alike(text, text.replace("word9 ", ""))
 
 
+def test_lines_with_words_changed_added_and_removed_are_seen_without_their_distance(monkeypatch):
+    text = " ".join(f"word{k}" for k in range(200))
+    moved = text.replace("word7 ", "").replace("word90 ", "some more words here now word90 ").replace("word150", "another")
+    monkeypatch.delattr(lines, "edit_distance")
+    assert lines.alike(text, moved) and lines.alike(moved, text)
+
+
+def test_exchanged_words_never_count_less_than_the_distance():
+    draw = random.Random(5)
+
+    def words(most):
+        return ["".join(draw.choices("ab", k=draw.randrange(1, 4))) for _ in range(draw.randrange(1, most))]
+
+    for _ in range(2000):
+        own = words(12)
+        other = own[: draw.randrange(12)] + words(4) + own[draw.randrange(12) :]
+        least = lines.edit_distance(" ".join(own), " ".join(other)) - 1
+        assert not lines._agree_again(own, other, least) and not lines._aligned(own, other, least)
+
+
+def test_majority_bits_of_short_and_long_runs():
+    draw = np.random.default_rng(6)
+    for longest in (5, 700):
+        size = draw.integers(1, longest, 40)
+        hashes = draw.integers(0, 1 << 63, size.sum(), dtype=np.uint64)
+        runs = np.split(hashes, np.cumsum(size)[:-1])
+        want = [sum(1 << k for k in range(64) if 2 * sum(int(h) >> k & 1 for h in run) > len(run)) for run in runs]
+        assert lines.majority_bits(hashes, np.cumsum(size) - size).tolist() == want
+
+
 def test_groups_of_lines_are_linked_as_by_their_distances():
     draw = random.Random(3)
     for _ in range(40):
