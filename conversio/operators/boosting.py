@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from conversio.functions import clean_text_category
+from conversio.session import broadcast_if_small, materialize
 
 MAX_SUMMARY_ROWS = 2_000_000
 QUANTILES = 64
@@ -177,19 +178,24 @@ def train_gbt(train: DataFrame, categorical: list[str], numeric: list[str], labe
 
 
 def score(model: BoostedModel, df: DataFrame, keep: list[str], out_col: str = "p_raw") -> DataFrame:
-    """Add P(last class) (``out_col``) and the likeliest class (``y_pred``) to the kept columns."""
+    """Add P(last class) (``out_col``) and the likeliest class (``y_pred``) to the kept columns.
+
+    Equal binned rows have equal scores, so the trees are asked once for each distinct one.
+    """
 
     @F.pandas_udf("p double, y_pred int")
     def predict(codes: pd.DataFrame) -> pd.DataFrame:
-        distinct, at = np.unique(codes.to_numpy(), axis=0, return_inverse=True)
-        p = model.probabilities(distinct)
+        p = model.probabilities(codes.to_numpy())
         if p.shape[1] < 2:
-            p = np.column_stack([1 - p, p]) if p.shape[1] else np.ones((len(distinct), 1))
+            p = np.column_stack([1 - p, p]) if p.shape[1] else np.ones((len(codes), 1))
         best = np.array(model.classes)[p.argmax(axis=1)]
-        return pd.DataFrame({"p": p[at.ravel(), -1], "y_pred": best[at.ravel()]})
+        return pd.DataFrame({"p": p[:, -1], "y_pred": best})
 
-    found = df.select(*keep, predict(F.struct(*bin_columns(df, model.categorical, model.numeric, model.bins))).alias("_found"))
-    return found.select(*keep, F.col("_found.y_pred").alias("y_pred"), F.col("_found.p").alias(out_col))
+    names = [f"_bin_{c}" for c in model.features]
+    bins = bin_columns(df, model.categorical, model.numeric, model.bins)
+    rows = df.select(*keep, *(b.alias(n) for b, n in zip(bins, names, strict=True)))
+    found = broadcast_if_small(materialize(rows.select(*names).distinct().select(*names, predict(F.struct(*names)).alias("_found"))))
+    return rows.join(found, names).select(*keep, F.col("_found.y_pred").alias("y_pred"), F.col("_found.p").alias(out_col))
 
 
 def feature_importance(model: BoostedModel) -> list[tuple[str, float]]:

@@ -36,6 +36,15 @@ def test_boosting_keeps_rows_with_missing_values_and_beats_the_base_rate(spark,
     assert (again.sort_values("id").p_raw.to_numpy() == found.sort_values("id").p_raw.to_numpy()).all()
 
 
+def test_trees_are_asked_once_for_equal_rows(spark):
+    rows = _rows(spark)
+    model = B.train_gbt(rows, ["source", "device"], ["flag"], "y", max_iter=5)
+    found = B.score(model, rows, ["id"])
+    # The stored scores of distinct rows are joined, so no row goes through Python again.
+    assert "ArrowEvalPython" not in found._jdf.queryExecution().toString()
+    assert found.count() == len(ROWS)
+
+
 def test_three_classes_are_each_held_against_the_rest(spark):
     rows = spark.createDataFrame([(k, f"c{k % 3}", k % 3) for k in range(60)], "id long, source string, y int")
     model = B.train_gbt(rows, ["source"], [], "y", max_iter=40)
