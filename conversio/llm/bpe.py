@@ -2,8 +2,10 @@
 
 A word's merges are found with a segment tree over the ranks of its adjacent pairs: the root holds
 the leftmost pair of lowest rank, merging it changes three leaves, and each change climbs to the root
-in logarithmic time. Words of about the same length are merged together, one row of arrays each.
-Ids of words met before are kept in a bounded per-process table, so repeated words cost a lookup.
+in logarithmic time; in the small trees of short words, all inner nodes are renewed at once instead.
+Words of about the same length are merged together, one row of arrays each. Texts are first cut into
+words where that is seen from their bytes, and each distinct word of many texts is looked up once. Ids
+of words met before are kept in a bounded per-process table, so only new words are merged.
 
 NULL and empty texts have no ids. Rows are independent: repeated rows and ids give repeated results.
 Strings of the vocabulary's special tokens inside a text become those tokens, as in the tokenizers
@@ -25,15 +27,46 @@ from pyspark.sql import types as T
 
 #: The split pattern of byte-level vocabularies of this kind.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Characters that the pattern's white space class holds.
-WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-_BESIDE_SPACE = [pair for c in WHITE_SPACE for pair in (c + " ", " " + c)]
 #: Words whose ids a process keeps at most.
 KNOWN_WORDS = 800_000
 BATCH_CHARS = 1 << 20
+#: Characters that are encoded together; the more there are, the fewer words are looked up again.
+ENCODED_CHARS = 1 << 22
+#: Leaves of the trees that are merged together, and leaves of trees so small that renewing all inner nodes is faster than climbing.
+BLOCK_LEAVES, RENEWED_LEAVES = 1 << 16, 16
 
 _NONE = np.int64(1) << np.int64(62)
 _POSITION_BITS = np.int64(32)
+#: What a byte tells about the character that it begins or ends.
+_LETTER, _SPACE, _OTHER, _LATIN = 1, 2, 4, 8
+_KIND = np.zeros(256, dtype=np.uint8)
+_KIND[33:127] = _OTHER
+_KIND[[*range(65, 91), *range(97, 123)]] = _LETTER
+_KIND[[*range(9, 14), 32]] = _SPACE
+_KIND[0xC3] = _LATIN
+
+
+def cut_text(data: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 bytes where the split pattern begins a new word, whatever else the text holds.
+
+    These are the ends of letters before other ASCII characters, white space after visible characters, and what
+    follows a single line feed. Only ASCII and the letters of Latin-1 are looked at; the pattern finds the other places.
+    """
+    kind = _KIND[data]
+    # A letter of Latin-1 is 0xC3 and one more byte; two of those bytes make the signs for times and division.
+    latin = np.flatnonzero(kind[:-1] == _LATIN) + 1
+    kind[latin[(data[latin] != 0x97) & (data[latin] != 0xB7)]] = _LETTER
+    before, here = kind[:-1], kind[1:]
+    ends = (before == _LETTER) & (data[1:] < 128) & (here != _LETTER) | (before & (_LETTER | _OTHER) != 0) & (here == _SPACE)
+    # A line feed that begins a word itself and has no white space behind it is a word of its own.
+    ends[1:] |= ends[:-1] & (data[1:-1] == 10) & (here[1:] & (_LETTER | _OTHER | _LATIN) != 0)
+    return np.flatnonzero(ends) + 1
+
+
+def _values(array: pa.Array) -> tuple[np.ndarray, pa.Buffer]:
+    """Bounds and bytes of the values of a new large binary array."""
+    _, bounds, data = array.buffers()
+    return np.frombuffer(bounds, dtype=np.int64)[: len(array) + 1], data if data is not None else pa.py_buffer(b"")
 
 
 def byte_symbols() -> dict[str, int]:
@@ -60,17 +93,20 @@ class BytePairCodec:
         self._by_key = np.argsort(keys, kind="stable")
         self._keys = keys[self._by_key]
         self._merged = np.array([vocab[a + b] for a, b in pairs], dtype=np.int64)
-        self._bytes = [b""] * self.size
+        both = np.arange(1 << 16)
+        self._of_bytes = self._ranked(self.of_byte[both >> 8], self.of_byte[both & 255], np.int64(0))
+        tokens = [b""] * self.size
         for token, i in vocab.items():
-            self._bytes[i] = bytes(symbols[c] for c in token)
+            tokens[i] = bytes(symbols[c] for c in token)
         for token, i in special.items():
-            self._bytes[i] = token.encode()
+            tokens[i] = token.encode()
+        self._bytes = pa.array(tokens, pa.large_binary())
         self._special = {t: np.uint32(i).tobytes() for t, i in special.items()}
         self._cut = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self._split = regex.compile(SPLIT)
         self._known: dict[str, bytes] = {}
 
-    def _ranked(self, left: np.ndarray, right: np.ndarray, position: np.ndarray) -> np.ndarray:
+    def _ranked(self, left: np.ndarray, right: np.ndarray, position: np.ndarray | np.int64) -> np.ndarray:
         """Leaves of the tree: rank and position of each pair, or no pair."""
         key = left * self.size + right
         at = np.minimum(np.searchsorted(self._keys, key), len(self._keys) - 1)
@@ -80,86 +116,92 @@ class BytePairCodec:
     def merge(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word as little-endian unsigned 32-bit integers."""
         out = [b""] * len(words)
-        by_width: dict[int, list[int]] = {}
-        for k, word in enumerate(words):
-            by_width.setdefault(max(len(word) - 2, 0).bit_length(), []).append(k)
-        for bits, members in by_width.items():
-            rows = max(1, (1 << 18) >> bits)
-            for lo in range(0, len(members), rows):
-                part = members[lo : lo + rows]
-                for k, ids in zip(part, self._merge_rows([words[k] for k in part], 1 << bits), strict=True):
-                    out[k] = ids
+        length = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        bits = np.ceil(np.log2(np.maximum(length - 1, 1))).astype(np.int64)
+        for own in np.unique(bits).tolist():
+            members, rows = np.flatnonzero(bits == own), max(1, BLOCK_LEAVES >> own)
+            for low in range(0, len(members), rows):
+                part = members[low : low + rows]
+                which = part.tolist()
+                ids, count = self._merge_rows(b"".join([words[k] for k in which]), length[part], 1 << own)
+                ends = (4 * np.cumsum(count)).tolist()
+                for k, begin, end in zip(which, [0, *ends], ends):
+                    out[k] = ids[begin:end]
         return out
 
-    def _merge_rows(self, words: list[bytes], width: int) -> Iterator[bytes]:
-        """Merge words of at most width + 1 bytes; ``width`` is a power of two."""
-        n, none = len(words), width + 1
-        length = np.array([len(w) for w in words])
-        ids = np.full((n, width + 2), -1, dtype=np.int64)
-        ids[np.arange(width + 2) < length[:, None]] = self.of_byte[np.frombuffer(b"".join(words), dtype=np.uint8)]
-        place = np.arange(width + 2)
-        after = np.tile(np.minimum(place + 1, none), (n, 1))
-        before = np.tile(np.where(place == 0, none, place - 1), (n, 1))
-        tree = np.full((n, 2 * width), _NONE)
-        tree[:, width:] = self._ranked(ids[:, :width], ids[:, 1 : width + 1], place[:width])
-        level = width
-        while level > 1:
-            tree[:, level // 2 : level] = np.minimum(tree[:, level : 2 * level : 2], tree[:, level + 1 : 2 * level : 2])
-            level //= 2
-
-        def update(row: np.ndarray, position: np.ndarray, leaf: np.ndarray | np.int64) -> None:
-            node = width + position
-            tree[row, node] = leaf
-            for _ in range(width.bit_length() - 1):
-                node = node >> 1
-                tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
-
+    def _merge_rows(self, data: bytes, length: np.ndarray, width: int) -> tuple[bytes, np.ndarray]:
+        """Merge words of at most width + 1 bytes; ``width`` is a power of two. Returns all ids and their number by word."""
+        n, none, stride = len(length), width + 1, width + 2
+        place = np.arange(stride)
+        used, codes = place < length[:, None], np.zeros((n, stride), dtype=np.uint16)
+        codes[used] = np.frombuffer(data, dtype=np.uint8)
+        ids = np.where(used, self.of_byte[codes], -1)
+        after = np.tile(np.minimum(place + 1, none), n)
+        before = np.tile(np.where(place == 0, none, place - 1), n)
+        tree = np.empty((n, 2 * width), dtype=np.int64)
+        tree[:, width:] = np.where(used[:, 1:-1], self._of_bytes[codes[:, :-2] << 8 | codes[:, 1:-1]] | place[:-2], _NONE)
+
+        def renew() -> None:
+            level = width
+            while level > 1:
+                np.minimum(tree[:, level : 2 * level : 2], tree[:, level + 1 : 2 * level : 2], out=tree[:, level // 2 : level])
+                level //= 2
+
+        renew()
+        token, node = ids.ravel(), tree.ravel()
         row = np.flatnonzero(tree[:, 1] < _NONE)
         while len(row):
-            root = tree[row, 1]
+            cell, top = row * stride, row * (2 * width)
+            root = node[top + 1]
             left = root & ((np.int64(1) << _POSITION_BITS) - 1)
-            right = after[row, left]
-            behind, ahead = before[row, left], after[row, right]
-            ids[row, left] = self._merged[root >> _POSITION_BITS]
-            ids[row, right] = -1
-            after[row, left] = ahead
-            before[row, ahead] = left
-            paired = right < width
-            update(row[paired], right[paired], _NONE)
-            update(row, left, self._ranked(ids[row, left], ids[row, ahead], left))
-            led = behind < none
-            update(row[led], behind[led], self._ranked(ids[row[led], behind[led]], ids[row[led], left[led]], behind[led]))
+            merged, right, behind = self._merged[root >> _POSITION_BITS], after[cell + left], before[cell + left]
+            ahead = after[cell + right]
+            token[cell + left], token[cell + right] = merged, -1
+            after[cell + left], before[cell + ahead] = ahead, left
+            paired, led = right < width, behind < none
+            node[(top + width + right)[paired]] = _NONE
+            node[top + width + left] = self._ranked(merged, token[cell + ahead], left)
+            node[(top + width + behind)[led]] = self._ranked(token[(cell + behind)[led]], merged[led], behind[led])
+            if width <= RENEWED_LEAVES:
+                renew()
+            else:
+                top = np.concatenate([top, top[paired], top[led]])
+                own = width + np.concatenate([left, right[paired], behind[led]])
+                for _ in range(width.bit_length() - 1):
+                    own = own >> 1
+                    node[top + own] = np.minimum(node[top + 2 * own], node[top + 2 * own + 1])
             row = row[tree[row, 1] < _NONE]
         left_over = ids >= 0
-        flat, ends = ids[left_over].astype("<u4").tobytes(), np.cumsum(left_over.sum(axis=1)) * 4
-        begin = 0
-        for end in ends.tolist():
-            yield flat[begin:end]
-            begin = end
-
-    def _chunks(self, text: str) -> list[str]:
-        """Cut a text where the split pattern cuts it too.
-
-        A space between two characters that are not white space always begins a word, so most texts
-        are cut there, which is cheap. Others are split by the pattern itself.
-        """
-        if any(pair in text for pair in _BESIDE_SPACE):
-            return self._split.findall(text)
-        return text.replace(" ", "\0 ").split("\0") if "\0" not in text else self._split.findall(text)
+        return ids[left_over].astype("<u4").tobytes(), left_over.sum(axis=1)
 
-    def _encode_plain(self, texts: list[str]) -> list[bytes]:
-        chunks = [self._chunks(t) for t in texts]
+    def _learn(self, chunks: list[str]) -> None:
+        """Remember the ids of chunks of text that are not known yet; most are one word."""
         known = self._known
-        new = set().union(*chunks).difference(known)
+        words = [self._split.findall(c) for c in chunks]
+        new = list({w for own in words for w in own if w not in known})
+        known.update(zip(new, self.merge([w.encode() for w in new]), strict=True))
+        known.update((c, b"".join(map(known.__getitem__, own))) for c, own in zip(chunks, words, strict=True) if len(own) > 1)
+
+    def _encode_plain(self, texts: list[str]) -> list[bytes]:
+        encoded = [t.encode() for t in texts]
+        ends = np.cumsum([len(t) for t in encoded])
+        data = b"".join(encoded)
+        if not data:
+            return [b""] * len(texts)
+        begins = np.zeros(len(data) + 1, dtype=bool)
+        begins[0] = begins[ends] = begins[cut_text(np.frombuffer(data, dtype=np.uint8))] = True
+        bounds = np.flatnonzero(begins)
+        chunks = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
+        distinct, known = chunks.dictionary.to_numpy(zero_copy_only=False).tolist(), self._known
+        new = [c for c in distinct if c not in known]
         if len(known) + len(new) > KNOWN_WORDS:
             known.clear()
-            new = set().union(*chunks)
-        new = list(new)
-        words = [self._split.findall(c) for c in new]
-        distinct = list(set().union(*words))
-        ids = dict(zip(distinct, self.merge([w.encode() for w in distinct]), strict=True))
-        known.update((c, b"".join(map(ids.__getitem__, w))) for c, w in zip(new, words, strict=True))
-        return [b"".join(map(known.__getitem__, c)) for c in chunks]
+            new = distinct
+        self._learn(new)
+        ids = pa.array(list(map(known.__getitem__, distinct)), pa.large_binary()).take(chunks.indices)
+        at, ids = _values(ids)
+        ends = at[np.searchsorted(bounds, ends)].tolist()
+        return [ids[begin:end].to_pybytes() for begin, end in zip([0, *ends], ends)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -171,7 +213,9 @@ class BytePairCodec:
 
     def decode(self, ids: bytes) -> str:
         """The text of little-endian unsigned 32-bit ids."""
-        return b"".join(map(self._bytes.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode("utf-8", "replace")
+        tokens = pa.Array.from_buffers(pa.uint32(), len(ids) // 4, [None, pa.py_buffer(ids)])
+        bounds, data = _values(self._bytes.take(tokens))
+        return data[: int(bounds[-1])].to_pybytes().decode("utf-8", "replace")
 
 
 @functools.lru_cache(maxsize=2)
@@ -202,7 +246,7 @@ def encode_documents(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared.value)
         for batch in batches:
-            for first, texts in text_batches(batch.column("text")):
+            for first, texts in text_batches(batch.column("text"), ENCODED_CHARS):
                 part = batch.slice(first, len(texts))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(own.encode(texts), pa.binary())], [*batch.schema.names, "ids"])
 
@@ -216,7 +260,7 @@ def round_trip_digests(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared.value)
         for batch in batches:
-            for first, texts in text_batches(batch.column("text")):
+            for first, texts in text_batches(batch.column("text"), ENCODED_CHARS):
                 ids = own.encode(texts)
                 yield pa.RecordBatch.from_arrays(
                     [

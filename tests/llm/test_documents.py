@@ -33,6 +33,21 @@ def test_encoding_equals_the_library_and_comes_back(documents):
         assert codec.decode(r.ids) == (r.text or "")
 
 
+def test_words_are_merged_once_and_cut_as_the_library_does(monkeypatch):
+    text = jobs.tokenizer_text("byte_bpe_50k.json")
+    library, codec, merged = Tokenizer.from_str(text), bpe.BytePairCodec(text), []
+    monkeypatch.setattr(codec, "merge", lambda words: merged.extend(words) or bpe.BytePairCodec.merge(codec, words))
+    for known in ["some merged words", "some, merged. words\n", " words! merged"]:
+        codec.encode([known])
+    assert len(merged) == len(set(merged)) and merged.count(b" merged") == 1
+    # Text made up for this test, from characters at which the split pattern changes its mind.
+    parts = ["the", " ", "  ", "\n", "\n\n", "'s", "'", "é", "É", "×", "÷", "ß", "12", "½", ".", "…", "日本", "\t", "\x85", "\xa0", "\u2003", "\x1c", "\u0301", "<|endoftext|>"]
+    draw = np.random.default_rng(3)
+    texts = ["".join(draw.choice(parts, size)) for size in range(1, 40) for _ in range(50)]
+    for t, ids in zip(texts, codec.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(t, add_special_tokens=False).ids
+
+
 def test_pieces_cover_every_document_once(documents):
     text = jobs.tokenizer_text("word_bpe_49k.json")
     library = Tokenizer.from_str(text)
