@@ -17,8 +17,8 @@ PAIRS, LOOK = 1024, 16
 TABLE_BYTES = 1 << 25
 #: Kinds of three successive characters that are told apart.
 TRIPLE_KINDS = 4096
-#: Kinds of words that are told apart.
-WORD_KINDS = 1024
+#: Kinds of words that are told apart, and characters whose words are hashed together.
+WORD_KINDS, HASHED_CHARACTERS = 1024, 1 << 15
 
 _ALL, _ONE, _TOP = ~np.uint64(0), np.uint64(1), np.uint64(63)
 
@@ -62,19 +62,30 @@ class Texts:
 
     def word_bits(self) -> tuple[np.ndarray, np.ndarray]:
         """The words of each text as bits, by their hashes, and how many words it has."""
-        bits = np.zeros((len(self.size), WORD_KINDS), dtype=bool)
-        begins = np.zeros(len(self.codes) + 1, dtype=bool)
-        begins[self.start] = True
-        solid = self.codes != 32
+        bits, count = np.zeros((len(self.size), WORD_KINDS // 64), dtype=np.uint64), np.zeros(len(self.size), dtype=np.int64)
+        ends, low = self.start + self.size, 0
+        while low < len(ends):
+            # A few texts at a time, whose working arrays stay in the processor's cache.
+            high = max(low + 1, int(np.searchsorted(ends, self.start[low] + HASHED_CHARACTERS, side="right")))
+            bits[low:high], count[low:high] = self._word_bits(low, high)
+            low = high
+        return bits, count
+
+    def _word_bits(self, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+        start, codes = self.start[low:high] - self.start[low], self.codes[self.start[low] : self.start[high - 1] + self.size[high - 1]]
+        bits = np.zeros((high - low, WORD_KINDS), dtype=bool)
+        begins = np.zeros(len(codes) + 1, dtype=bool)
+        begins[start] = True
+        solid = codes != 32
         begins[1:-1] |= ~solid[:-1]
         first = np.flatnonzero(begins[:-1] & solid)
-        which = np.searchsorted(self.start, first, side="right") - 1
+        which = np.searchsorted(start, first, side="right") - 1
         if len(first):
             # Blanks after a word add nothing to its hash.
             place = np.arange(len(solid)) - np.repeat(np.append(0, first), np.diff(np.concatenate([[0], first, [len(solid)]])))
-            letters = np.where(solid, arrays.mix(self.codes.astype(np.uint64) << np.uint64(32) ^ place.astype(np.uint64)), np.uint64(0))
+            letters = np.where(solid, arrays.mix(codes.astype(np.uint64) << np.uint64(32) ^ place.astype(np.uint64)), np.uint64(0))
             bits[which, (arrays.mix(np.add.reduceat(letters, first)) % np.uint64(WORD_KINDS)).astype(np.int64)] = True
-        return np.packbits(bits, axis=1).view(np.uint64), np.bincount(which, minlength=len(self.size))
+        return np.packbits(bits, axis=1).view(np.uint64), np.bincount(which, minlength=high - low)
 
 
 def _lowest(up: np.ndarray, down: np.ndarray, bottom: np.ndarray, row: np.ndarray, ahead: np.ndarray) -> np.ndarray:

@@ -300,7 +300,8 @@ def _verify_group(line: list[int], text: list[str], own: np.ndarray, across: boo
         a, b = node[j], node[k]
         shorter, longer = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
         met = np.flatnonzero((root[a] != root[b]) & (shorter >= SIMILARITY * longer) & (~across[k] | (own[j] != own[k])))
-        pair = np.unique(np.maximum(a[met], b[met]) * len(names) + np.minimum(a[met], b[met]))
+        pair = np.sort(np.maximum(a[met], b[met]) * len(names) + np.minimum(a[met], b[met]))
+        pair = pair[np.diff(pair, prepend=-1) > 0]
         a, b = pair % len(names), pair // len(names)
         fewest, most = np.minimum(count[a], count[b]), np.maximum(count[a], count[b])
         near = (fewest < MIDDLE_WORDS) | (_bits(np.bitwise_and, words, a, b) >= SHARED_WORDS * np.maximum(kinds[a], kinds[b]))
@@ -399,8 +400,8 @@ def _shared_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield several([pairs for _, pairs in group])
 
 
-def like_lines(documents: DataFrame, found: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Groups of distinct lines that are alike: each ``node`` with its ``root``."""
+def met_lines(found: DataFrame) -> DataFrame:
+    """The lines that share blocks with others, each with the blocks in which it is compared."""
     # Most blocks belong to one line only and go before anything else is done with them.
     dealt = found.select("line", "prints").mapInArrow(_dealt_blocks, "share int, pairs binary").repartition("share").sortWithinPartitions("share")
     blocks = written(dealt.mapInArrow(_shared_blocks, "print long, line long"))
@@ -408,8 +409,12 @@ def like_lines(documents: DataFrame, found: DataFrame, distinct: DataFrame) -> D
     members = F.count("*").alias("n"), F.min("line").alias("least"), F.bit_xor("line").alias("all")
     shared = blocks.groupBy("print").agg(*members).groupBy("n", "least", "all").agg(F.min("print").alias("print"))
     shared = shared.select("print", F.ceil(F.col("n") / BLOCK_LINES).alias("parts"))
-    met = blocks.join(shared, "print").groupBy("line").agg(F.collect_list(F.struct("print", "parts")).alias("met"))
-    wanted = distinct.join(met, "line").groupBy("first.row_key").agg(F.collect_list(F.struct("line", "first.number", "met")).alias("wanted"))
+    return blocks.join(shared, "print").groupBy("line").agg(F.collect_list(F.struct("print", "parts")).alias("met"))
+
+
+def like_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Groups of distinct lines that are alike: each ``node`` with its ``root``."""
+    wanted = distinct.filter("met IS NOT NULL").groupBy("first.row_key").agg(F.collect_list(F.struct("line", "first.number", "met")).alias("wanted"))
     links = (
         documents.select("text", row_key().alias("row_key"))
         .join(wanted, "row_key")
@@ -430,9 +435,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     found = written(keyed.mapInArrow(_fingerprints, "doc_id long, row_key binary, number array<int>, line array<long>, prints array<array<long>>"))
     lines = found.select("row_key", F.col("doc_id").isNull().alias("no_id"), "doc_id", F.inline(F.arrays_zip("number", "line")))
     place = F.struct("no_id", "doc_id", "row_key", "number")
-    distinct = written(lines.groupBy("line").agg(F.count("*").alias("n"), F.min(place).alias("first")))
-    group = like_lines(documents, found, distinct)
-    grouped = distinct.join(group.select(F.col("node").alias("line"), "root"), "line", "left").filter("n > 1 OR root IS NOT NULL")
+    # Most lines occur once and meet no other. They go here, where all lines are dealt by their hashes anyway.
+    distinct = lines.groupBy("line").agg(F.count("*").alias("n"), F.min(place).alias("first")).join(met_lines(found), "line", "left")
+    distinct = written(distinct.filter("n > 1 OR met IS NOT NULL"))
+    group = like_lines(documents, distinct)
+    grouped = distinct.drop("met").join(group.select(F.col("node").alias("line"), "root"), "line", "left").filter("n > 1 OR root IS NOT NULL")
     grouped = written(grouped.withColumn("root", F.coalesce("root", "line")))
     kept = grouped.groupBy("root").agg(F.min("first").alias("stays"))
     repeated = grouped.select("line", "root").join(kept, "root").select("line", F.col("stays.row_key").alias("stays_in"), F.col("stays.number").alias("stays_at"))

@@ -94,6 +94,24 @@ def test_lines_keep_one_occurrence_of_each_group(spark):
     assert found[3].text == "short one" and found[None].text is None and found[4].text == ""
 
 
+def test_lines_that_meet_no_other_are_left_out_early(spark, monkeypatch):
+    like, kept = lines.like_lines, []
+    monkeypatch.setattr(lines, "like_lines", lambda *tables: kept.append(tables[-1].count()) or like(*tables))
+    lone = [" ".join(f"w{chr(97 + k)}{chr(97 + j)}x" for j in range(9)) for k in range(20)]
+    twice = "one line that is found in two of the texts"
+    rows = [(k, f"{line}\n{twice}" if k < 2 else line) for k, line in enumerate(lone)]
+    found = {r.doc_id: r.gone_lines for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == [1] and found[1] == [1] and not any(gone for k, gone in found.items() if k != 1)
+
+
+def test_words_of_texts_do_not_depend_on_how_many_are_hashed_together(monkeypatch):
+    texts = edits.Texts(["some words of a text", "", "x" * 50, "words", "a b c d e f", ""])
+    bits, count = texts.word_bits()
+    monkeypatch.setattr(edits, "HASHED_CHARACTERS", 8)
+    again, counted = texts.word_bits()
+    assert (bits == again).all() and count.tolist() == counted.tolist() == [5, 0, 1, 1, 6, 0]
+
+
 def test_nearly_all_lines_with_a_changed_word_or_typo_are_found(spark):
     draw = random.Random(11)
     words = ["".join(draw.choices("abcdefghijklmnop", k=draw.randrange(2, 10))) for _ in range(5000)]
